@@ -330,3 +330,236 @@ def unrated_items(spark: SparkSession, data_dir: str,
             .distinct())
     targets = targets if targets is not None else default_targets(spark, data_dir)
     return _as_user_isbn(rec.unrated_items(rows, targets)).select("user_id", "isbn")
+
+
+# ---------------------------------------------------------------- evaluation
+
+HOLDOUT_CUTOFF = "2026-01-01 00:00:00"
+
+HOLDOUT_RESIDUALS_SQL = f"""WITH raw AS (SELECT user_id, {NORM_ISBN_SQL} AS isbn, rating, rated_at FROM ratings
+    WHERE user_id IS NOT NULL AND rated_at IS NOT NULL AND rating BETWEEN 1 AND 10),
+tr AS (SELECT user_id, isbn, sum(rating) AS rating FROM raw
+       WHERE rated_at < TIMESTAMP '{HOLDOUT_CUTOFF}' GROUP BY 1, 2),
+te0 AS (SELECT user_id, isbn, sum(rating) AS rating FROM raw
+        WHERE rated_at >= TIMESTAMP '{HOLDOUT_CUTOFF}' GROUP BY 1, 2),
+te AS (SELECT * FROM te0 WHERE NOT EXISTS
+       (SELECT 1 FROM tr WHERE tr.user_id = te0.user_id AND tr.isbn = te0.isbn)),
+dv AS (SELECT a.isbn AS j, b.isbn AS i, sum(a.rating - b.rating) AS sd, count(*) AS c
+       FROM tr a JOIN tr b ON a.user_id = b.user_id AND a.isbn <> b.isbn GROUP BY 1, 2),
+so AS (SELECT te.user_id, te.isbn, min(te.rating) AS actual, sum(dv.sd + u.rating * dv.c) / sum(dv.c) AS est
+       FROM te JOIN tr u ON u.user_id = te.user_id JOIN dv ON dv.j = te.isbn AND dv.i = u.isbn
+       GROUP BY 1, 2),
+ce AS (SELECT user_id, isbn, rating - avg(rating) OVER (PARTITION BY user_id) AS a FROM tr),
+sp AS (SELECT x.isbn AS j, y.isbn AS i, sum(x.a * y.a) AS xy, sum(x.a * x.a) AS xx, sum(y.a * y.a) AS yy
+       FROM ce x JOIN ce y ON x.user_id = y.user_id AND x.isbn <> y.isbn GROUP BY 1, 2),
+sim AS (SELECT j, i, CASE WHEN sqrt(xx * yy) > 0 THEN xy / sqrt(xx * yy) ELSE 0.0 END AS sim FROM sp),
+den AS (SELECT j, sum(abs(sim)) AS d FROM sim GROUP BY j),
+m AS (SELECT user_id, min(rating) AS lo, max(rating) AS hi FROM tr GROUP BY 1),
+nr AS (SELECT tr.user_id, isbn,
+              CASE WHEN hi > lo THEN (2 * (rating - lo) - (hi - lo)) / (hi - lo) ELSE 1.0 END AS nr
+       FROM tr JOIN m USING (user_id)),
+cs AS (SELECT te.user_id, te.isbn, min(te.rating) AS actual, sum(sim.sim * nr.nr) AS num
+       FROM te JOIN nr ON nr.user_id = te.user_id JOIN sim ON sim.j = te.isbn AND sim.i = nr.isbn
+       GROUP BY 1, 2),
+co AS (SELECT cs.user_id, cs.isbn, actual,
+              CASE WHEN hi > lo THEN (num / d + 1) * (hi - lo) / 2 + lo ELSE lo END AS est
+       FROM cs JOIN den ON den.j = cs.isbn JOIN m ON m.user_id = cs.user_id WHERE d <> 0),
+e AS (SELECT 'slope_one' AS method, user_id, est - actual AS delta FROM so
+      UNION ALL SELECT 'cosine', user_id, est - actual FROM co)
+SELECT method, user_id, count(*) AS n, max(delta) AS max_delta, min(delta) AS min_delta,
+       sqrt(sum(delta * delta)) AS root_sse, sqrt(avg(delta * delta)) AS rmse
+FROM e GROUP BY 1, 2"""
+
+
+def holdout_residuals(spark: SparkSession, data_dir: str, cutoff: str = HOLDOUT_CUTOFF) -> DataFrame:
+    """Errors of Slope One and adjusted-cosine estimates on ratings made after ``cutoff``.
+
+    Models are fitted on earlier ratings only; every later (reader, book)
+    pair not already rated before is estimated, and the residuals are
+    summarised per method and reader (count, extremes, root of the summed
+    squares and RMSE). Only the (reader, book, rated book) triples a test
+    pair needs are joined to the models.
+    """
+    raw = (_ratings(spark, data_dir).where(
+        F.col("user_id").isNotNull() & F.col("rated_at").isNotNull() & F.col("rating").between(1, 10))
+        .select(F.col("user_id").alias("user"), normalize_isbn("isbn").alias("item"),
+                "rating", "rated_at"))
+    cut = F.lit(cutoff).cast("timestamp_ntz")
+    train = R.consolidate(raw.where(F.col("rated_at") < cut), ["user", "item"])
+    test = R.consolidate(raw.where(F.col("rated_at") >= cut), ["user", "item"])
+    test = test.join(train.select("user", "item"), ["user", "item"], "left_anti")
+    asked = test.select("user", F.col("item").alias("item_j"), F.col("rating").alias("actual"))
+
+    rated = rec.rescale(train).select("user", F.col("item").alias("item_i"), "rating", "scaled")
+    cand = rec.spread_join(asked, rated, ["user"], ["item_j"])
+    keys = ["user", "item_j", "actual"]
+
+    devs = rec.slope_one_deviations(train)
+    slope = (cand.join(devs, ["item_j", "item_i"]).groupBy(*keys)
+             .agg((F.sum(F.col("sum_diff") + F.col("rating") * F.col("support"))
+                   / F.sum("support")).alias("est"))
+             .select(F.lit("slope_one").alias("method"), "user", (F.col("est") - F.col("actual")).alias("delta")))
+
+    sims = rec.mirror_similarities(rec.adjusted_cosine(train))
+    den = sims.groupBy("item_j").agg(F.sum(F.abs("sim")).alias("_den"))
+    rng = rec.user_ranges(train).select("user", F.col("min").alias("_lo"), F.col("max").alias("_hi"))
+    num = cand.join(sims, ["item_j", "item_i"]).groupBy(*keys).agg(
+        F.sum(F.col("sim") * F.col("scaled")).alias("_num"))
+    est = rec.unscale(F.col("_num") / F.col("_den"), F.col("_lo"), F.col("_hi"))
+    cosine = (num.join(den, "item_j").join(rng, "user").where(F.col("_den") != 0)
+              .select(F.lit("cosine").alias("method"), "user", (est - F.col("actual")).alias("delta")))
+
+    d = F.col("delta")
+    return (slope.unionByName(cosine).groupBy("method", "user").agg(
+        F.count(F.lit(1)).alias("n"), F.max(d).alias("max_delta"), F.min(d).alias("min_delta"),
+        F.sqrt(F.sum(d * d)).alias("root_sse"), F.sqrt(F.avg(d * d)).alias("rmse"))
+        .withColumnRenamed("user", "user_id"))
+
+
+# ---------------------------------------------------------------- dictionaries
+
+KEEP_KNOWN_RATINGS_SQL = f"""SELECT user_id, {NORM_ISBN_SQL} AS isbn, rating, rated_at FROM ratings r
+WHERE user_id IN (SELECT user_id FROM readers) AND {NORM_ISBN_SQL} IN (SELECT isbn FROM books)"""
+
+
+def keep_known_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings whose reader and book both appear in their dictionaries (semi-joins)."""
+    r = _ratings(spark, data_dir).withColumn("isbn", normalize_isbn("isbn"))
+    readers = load(spark, data_dir, "readers", "user_id")
+    books_ = load(spark, data_dir, "books", "isbn")
+    return (r.join(readers, "user_id", "left_semi").join(books_, "isbn", "left_semi")
+            .select("user_id", "isbn", "rating", "rated_at"))
+
+
+ATTACH_TITLES_SQL = f"""WITH r AS (SELECT {NORM_ISBN_SQL} AS isbn, count(DISTINCT user_id) AS raters
+    FROM ratings GROUP BY 1)
+SELECT r.isbn, coalesce(b.title, r.isbn) AS title, r.raters FROM r LEFT JOIN books b ON b.isbn = r.isbn"""
+
+
+def attach_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rated book with its catalogue title (the ISBN when unknown) and raters.
+
+    Ratings are reduced to one row per book before the catalogue join, so the
+    bestseller's many rows never meet the join.
+    """
+    per_book = (_ratings(spark, data_dir, "user_id", "isbn")
+                .groupBy(normalize_isbn("isbn").alias("isbn"))
+                .agg(F.count_distinct("user_id").alias("raters")))
+    titles = load(spark, data_dir, "books", "isbn", "title")
+    return (per_book.join(titles, "isbn", "left")
+            .select("isbn", F.coalesce("title", "isbn").alias("title"), "raters"))
+
+
+DISPLAY_LABELS_SQL = """SELECT 'book' AS kind, isbn AS id,
+       CASE WHEN author IS NULL THEN title ELSE title || ' by ' || author END AS label FROM books
+UNION ALL
+SELECT 'reader', CAST(user_id AS VARCHAR),
+       CASE WHEN age IS NULL THEN coalesce(location, '')
+            ELSE coalesce(location, '') || ' (age:' || CAST(age AS VARCHAR) || ')' END FROM readers"""
+
+
+def book_label(title, author):
+    """'TITLE by AUTHOR', or the title alone when the author is unknown."""
+    return F.when(author.isNull(), title).otherwise(F.concat(title, F.lit(" by "), author))
+
+
+def display_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readable labels for books ('TITLE by AUTHOR') and readers ('LOCATION (age:N)')."""
+    b = load(spark, data_dir, "books", "isbn", "title", "author").select(
+        F.lit("book").alias("kind"), F.col("isbn").alias("id"),
+        book_label(F.col("title"), F.col("author")).alias("label"))
+    loc = F.coalesce(F.col("location"), F.lit(""))
+    r = load(spark, data_dir, "readers", "user_id", "location", "age").select(
+        F.lit("reader").alias("kind"), F.col("user_id").cast("string").alias("id"),
+        F.when(F.col("age").isNull(), loc)
+        .otherwise(F.concat(loc, F.lit(" (age:"), F.col("age").cast("string"), F.lit(")"))).alias("label"))
+    return b.unionByName(r)
+
+
+# ---------------------------------------------------------------- statistics
+
+DESCRIBE_RATINGS_SQL = """SELECT 'year' AS scope, CAST(year(rated_at) AS INTEGER) AS year, count(*) AS n,
+       sum(rating) AS sum, sum(rating) / count(*) AS mean, (min(rating) + max(rating)) / 2 AS midrange
+FROM ratings WHERE rating BETWEEN 1 AND 10 GROUP BY 2
+UNION ALL
+SELECT 'all', NULL, count(*), sum(rating), sum(rating) / count(*), (min(rating) + max(rating)) / 2
+FROM ratings WHERE rating BETWEEN 1 AND 10"""
+
+
+def describe_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum, count, mean and midrange of explicit ratings per year and overall (one rollup)."""
+    r = (_ratings(spark, data_dir, "rating", "rated_at").where(F.col("rating").between(1, 10))
+         .withColumn("year", F.year("rated_at").cast("int")))
+    agg = r.rollup("year").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("sum"),
+        ((F.min("rating") + F.max("rating")) / 2).alias("midrange"),
+        F.grouping("year").alias("_total"))
+    return agg.select(F.when(F.col("_total") == 1, F.lit("all")).otherwise(F.lit("year")).alias("scope"),
+                      "year", "n", "sum", (F.col("sum") / F.col("n")).alias("mean"), "midrange")
+
+
+AGE_MODES_SQL = """WITH c AS (SELECT age, count(*) AS count FROM readers WHERE age IS NOT NULL GROUP BY age),
+t AS (SELECT max(count) AS top FROM c)
+SELECT age, count, (SELECT count(*) FROM c, t WHERE c.count = t.top) AS modes
+FROM c, t WHERE c.count = t.top AND t.top > 1"""
+
+
+def age_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All reader ages tied for the highest count; none when no age repeats."""
+    counts = (load(spark, data_dir, "readers", "age").where(F.col("age").isNotNull())
+              .groupBy("age").agg(F.count(F.lit(1)).alias("count")))
+    top = counts.agg(F.max("count")).first()[0] or 0
+    modes = counts.where(F.col("count") == top)
+    tied = modes.count() if top > 1 else 0
+    return (modes.where(F.lit(top > 1))
+            .select("age", "count", F.lit(tied).cast("long").alias("modes")))
+
+
+def approx_book_reach(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct readers per book (HyperLogLog++, relative error ``rsd``).
+
+    The sketch is merged across partitions, so the bestseller costs one small
+    register array per task instead of a set of all its readers.
+    """
+    return (_ratings(spark, data_dir, "user_id", "isbn")
+            .groupBy(normalize_isbn("isbn").alias("isbn"))
+            .agg(F.approx_count_distinct("user_id", rsd).alias("readers")))
+
+
+# ---------------------------------------------------------------- ingest
+
+INGESTED_RATINGS_SQL = f"""WITH r AS (SELECT user_id, {NORM_ISBN_SQL} AS isbn, rating, rated_at FROM ratings)
+SELECT user_id, isbn, sum(rating) AS rating, count(*) AS n_rows, min(rated_at) AS first_at,
+       max(rated_at) AS last_at
+FROM r WHERE user_id IS NOT NULL AND rating BETWEEN 0 AND 10
+  AND regexp_matches(isbn, '^[0-9]{{9}}[0-9X]$') GROUP BY 1, 2"""
+
+
+def ingest_book_ratings(spark: SparkSession, data_dir: str, output: str | None = None,
+                        quarantine: str | None = None) -> DataFrame:
+    """Validate, consolidate and store the raw rating feed.
+
+    Valid rows (known reader, rating 0..10, ISBN-10 after clean-up) are summed
+    per (reader, book) with their first and last timestamps and written as
+    Parquet; invalid rows go unchanged to a quarantine folder. Counts read,
+    rejected and written are logged and stored beside the table.
+    """
+    from quarry.sources.writers import write_report
+
+    raw = _ratings(spark, data_dir)
+    checked = R.valid_rating_rows(raw)
+    out = output or fresh_path(spark, "ingested_ratings")
+    bad = quarantine or out + "_quarantine"
+    checked.where(~F.col("valid")).select(*raw.columns).write.parquet(bad)
+    good = checked.where(F.col("valid")).select(
+        "user_id", F.col("isbn_norm").alias("isbn"), "rating", "rated_at")
+    (good.groupBy("user_id", "isbn").agg(
+        F.sum("rating").alias("rating"), F.count(F.lit(1)).alias("n_rows"),
+        F.min("rated_at").alias("first_at"), F.max("rated_at").alias("last_at"))
+     .write.parquet(out))
+    result = spark.read.parquet(out)
+    rejected = spark.read.parquet(bad).count()
+    valid = result.agg(F.sum("n_rows")).first()[0] or 0
+    write_report(spark, out + "_report", {
+        "read": int(valid + rejected), "rejected": int(rejected), "written": result.count()})
+    return result

@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -21,12 +22,14 @@ def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, np.generic):
+        v = v.item()
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, float):
         if math.isnan(v):
             return None
         return round(v, 6) + 0.0
-    if hasattr(v, "tolist"):
-        return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
@@ -39,8 +42,9 @@ def _key(row):
 def rows_of(df: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in df.itertuples(index=False):
-        out.append(tuple(_norm(None if (not isinstance(x, (list, tuple)) and not hasattr(x, "tolist")
-                                        and pd.isna(x)) else x) for x in rec))
+        out.append(tuple(_norm(None if x is None or (not isinstance(x, (np.ndarray, list, tuple, dict))
+                                             and pd.isna(x)) else x)
+                         for x in rec))
     return sorted(out, key=_key)
 
 

@@ -34,3 +34,36 @@ def test_matches_sql_small(spark, sf0001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_odd(spark, odd, job, sql):
     assert_same(job(spark, odd), sql, odd)
+
+MORE = [
+    (books.holdout_residuals, books.HOLDOUT_RESIDUALS_SQL),
+    (books.keep_known_ratings, books.KEEP_KNOWN_RATINGS_SQL),
+    (books.attach_titles, books.ATTACH_TITLES_SQL),
+    (books.display_labels, books.DISPLAY_LABELS_SQL),
+    (books.describe_ratings, books.DESCRIBE_RATINGS_SQL),
+    (books.age_modes, books.AGE_MODES_SQL),
+    (books.ingest_book_ratings, books.INGESTED_RATINGS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_more_match_sql(spark, sf0001, odd, job, sql):
+    assert_same(job(spark, sf0001), sql, sf0001)
+    assert_same(job(spark, odd), sql, odd)
+
+
+def test_approx_book_reach_within_error(spark, sf001):
+    from tests.oracle import duckdb_result
+    got = books.approx_book_reach(spark, sf001).toPandas().set_index("isbn")["readers"]
+    exact = duckdb_result(books.ATTACH_TITLES_SQL, sf001).set_index("isbn")["raters"]
+    assert set(got.index) == set(exact.index)
+    rel = (got.reindex(exact.index) - exact).abs() / exact.clip(lower=1)
+    assert (rel <= 0.05).mean() >= 0.95 and rel.max() <= 0.10
+
+
+def test_ingest_quarantines_invalid_rows(spark, odd):
+    from tests.oracle import duckdb_result
+    out = books.ingest_book_ratings(spark, odd)
+    total = duckdb_result("SELECT count(*) AS n FROM ratings", odd)["n"][0]
+    kept = out.agg({"n_rows": "sum"}).first()[0]
+    assert kept < total
