@@ -55,3 +55,17 @@ def split_tokens(c, sep: str = ";") -> Column:
 def sep_regex(sep: str) -> str:
     """A regular expression matching the literal separator."""
     return "".join("\\" + ch if ch in r".^$|?*+()[]{}\\" else ch for ch in sep)
+
+
+# One Han character, or a run of other letters and digits.
+NAME_TOKEN_PATTERN = r"\p{IsHan}|[\p{L}\p{N}&&[^\p{IsHan}]]+"
+
+
+def name_tokens(c) -> Column:
+    """Tokens of a shop name: each Han character alone, other word runs whole, lower-cased.
+
+    A dictionary-free segmentation: Chinese names become single characters,
+    Latin brand names and branch numbers stay words.
+    """
+    found = F.regexp_extract_all(F.coalesce(_col(c), F.lit("")), F.lit(NAME_TOKEN_PATTERN), 0)
+    return F.transform(found, lambda t: F.lower(t))
