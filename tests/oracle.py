@@ -36,7 +36,11 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, "" if x is None else str(type(x)), x if x is not None else 0) for x in row)
+    def one(x):
+        if isinstance(x, tuple):
+            return (False, "tuple", tuple(one(y) for y in x))
+        return (x is None, "" if x is None else str(type(x)), x if x is not None else 0)
+    return tuple(one(x) for x in row)
 
 
 def rows_of(df: pd.DataFrame) -> list[tuple]:
