@@ -25,7 +25,7 @@ EXPLICIT_VALUES_SQL = f"""SELECT user_id, {NORM_ISBN_SQL} AS isbn, sum(rating) A
 
 RECENT_READERS_SQL = """SELECT DISTINCT user_id FROM ratings
     WHERE user_id IS NOT NULL
-      AND rated_at >= (SELECT max(rated_at) FROM ratings) - INTERVAL 7 DAY"""
+      AND rated_at >= (SELECT max(rated_at) FROM ratings) - INTERVAL 1 DAY"""
 
 
 def _ratings(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
@@ -39,7 +39,7 @@ def explicit_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def default_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readers active in the latest week of the feed: who gets per-reader output."""
+    """Readers active in the latest day of the feed: who gets per-reader output."""
     return R.recent_readers(_ratings(spark, data_dir, "user_id", "rated_at"))
 
 
