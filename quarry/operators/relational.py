@@ -1,0 +1,172 @@
+"""Relational building blocks the jobs share: selection, flags, splits, joins, sets, counts.
+
+Each is a thin, named composition of DataFrame operations so that the jobs
+read as the steps they perform; Catalyst still sees one plan.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def sql_query(spark: SparkSession, text: str, **tables: DataFrame) -> DataFrame:
+    """Run SQL over DataFrames registered as temporary views under the given names."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(text)
+
+
+def project(df: DataFrame, mapping: dict[str, str | Column]) -> DataFrame:
+    """Select and rename, lifting nested fields: {'id1': 's1.id', ...}."""
+    return df.select(*[(F.col(src) if isinstance(src, str) else src).alias(dst)
+                       for dst, src in mapping.items()])
+
+
+def filter_rows(df: DataFrame, predicate: str | Column) -> DataFrame:
+    """Keep rows matching a SQL predicate text or a Column."""
+    return df.where(predicate)
+
+
+def presence_flags(df: DataFrame, cols: list[str], equals: dict[str, object] | None = None) -> DataFrame:
+    """1 where a column is present (an empty string counts), else 0; or 1 where it equals a value."""
+    equals = equals or {}
+    out = df
+    for c in cols:
+        cond = (F.col(c) == F.lit(equals[c])) if c in equals else F.col(c).isNotNull()
+        out = out.withColumn(c, F.coalesce(cond.cast("int"), F.lit(0)))
+    return out
+
+
+def fill_defaults(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
+    """Replace NULL by a per-column default (e.g. '' for text, 0 or -1 for codes)."""
+    return df.select(*[F.coalesce(F.col(c), F.lit(defaults[c])).alias(c) if c in defaults else F.col(c)
+                       for c in df.columns])
+
+
+def split_labeled(df: DataFrame, label: str, missing=None) -> tuple[DataFrame, DataFrame]:
+    """(rows with a label, rows to score): NULL, or the ``missing`` marker, means no label."""
+    has = F.col(label).isNotNull()
+    if missing is not None:
+        has = has & (F.col(label) != F.lit(missing))
+    return df.where(has), df.where(~has)
+
+
+def train_test_split(df: DataFrame, weights=(0.7, 0.3), seed: int = 42,
+                     key: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Seeded random split; with ``key``, an md5 bucket of the key that ignores partitioning."""
+    if key is None:
+        a, b = df.randomSplit(list(weights), seed=seed)
+        return a, b
+    u = F.conv(F.substring(F.md5(F.concat(F.lit(str(seed)), F.col(key).cast("string"))), 1, 8), 16, 10) \
+        .cast("double") / float(16 ** 8)
+    cut = weights[0] / sum(weights)
+    return df.where(u < cut), df.where(u >= cut)
+
+
+def holdout_fold(df: DataFrame, fold_col: str, train: list, test: list) -> tuple[DataFrame, DataFrame]:
+    """One fixed holdout from numbered folds (for instance 1-9 against 10)."""
+    return df.where(F.col(fold_col).isin(*train)), df.where(F.col(fold_col).isin(*test))
+
+
+def join_using(left: DataFrame, right: DataFrame, key: str | list[str]) -> DataFrame:
+    """Inner join on shared key columns, kept once."""
+    return left.join(right, key, "inner")
+
+
+def enrich_pairs(pairs: DataFrame, entities: DataFrame, id1: str, id2: str, key: str) -> DataFrame:
+    """Attach both sides' attributes with suffixes 1 and 2; unknown sides drop the pair."""
+    def side(k: str) -> DataFrame:
+        return entities.select(*[F.col(c).alias(f"{c}{k}") for c in entities.columns])
+    return (pairs.join(side("1"), pairs[id1] == F.col(f"{key}1"))
+            .join(side("2"), pairs[id2] == F.col(f"{key}2")))
+
+
+def attach_names(df: DataFrame, lookup: DataFrame, key: str, name: str, out: str = "display") -> DataFrame:
+    """A display name per id, or the id itself when the lookup has none."""
+    return (df.join(lookup.select(key, F.col(name).alias("_name")), key, "left")
+            .withColumn(out, F.coalesce("_name", F.col(key).cast("string"))).drop("_name"))
+
+
+def canonicalize_ids(df: DataFrame, aliases: DataFrame, key: str, alias_col: str = "alias_id",
+                     target_col: str = "canonical_id") -> DataFrame:
+    """Replace an alias by its canonical id, one hop; other ids pass through."""
+    m = aliases.select(F.col(alias_col).alias(key), F.col(target_col).alias("_canon"))
+    return df.join(m, key, "left").withColumn(key, F.coalesce("_canon", key)).drop("_canon")
+
+
+def join_predictions(truth: DataFrame, predicted: DataFrame, keys: list[str]) -> DataFrame:
+    """Align actual and predicted values on their keys."""
+    return truth.join(predicted, keys, "inner")
+
+
+def keep_known(ratings: DataFrame, users: DataFrame, items: DataFrame, user: str, item: str) -> DataFrame:
+    """Ratings whose user and item both appear in their dictionaries."""
+    return (ratings.join(users.select(user).distinct(), user, "left_semi")
+            .join(items.select(item).distinct(), item, "left_semi"))
+
+
+def union_all(*dfs: DataFrame) -> DataFrame:
+    """Positional union that keeps duplicates."""
+    return reduce(DataFrame.union, dfs)
+
+
+def distinct_values(df: DataFrame, cols: list[str]) -> DataFrame:
+    return df.select(*cols).distinct()
+
+
+def common_items(ratings: DataFrame, a, b, user: str = "user", item: str = "item") -> DataFrame:
+    """Items both users rated."""
+    return (ratings.where(F.col(user) == a).select(item)
+            .intersect(ratings.where(F.col(user) == b).select(item)))
+
+
+def exclusive_items(ratings: DataFrame, a, b, user: str = "user", item: str = "item") -> DataFrame:
+    """Items user ``a`` rated and user ``b`` did not."""
+    return (ratings.where(F.col(user) == a).select(item)
+            .subtract(ratings.where(F.col(user) == b).select(item)))
+
+
+def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows per value tuple, most frequent first."""
+    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("count")).orderBy(F.col("count").desc(), *cols)
+
+
+def mapping_cardinality(df: DataFrame, key: str, value: str) -> DataFrame:
+    """Distinct values per key and whether the key is ambiguous (more than one)."""
+    return (df.where(F.col(key).isNotNull() & F.col(value).isNotNull())
+            .groupBy(key).agg(F.count_distinct(value).alias("values"))
+            .withColumn("ambiguous", F.col("values") > 1))
+
+
+def describe_column(df: DataFrame, col: str, by: list[str] | None = None) -> DataFrame:
+    """Sum, count, mean and midrange (min + max) / 2 of a column, optionally per group."""
+    return df.groupBy(*(by or [])).agg(
+        F.sum(col).alias("sum"), F.count(col).alias("n"), F.avg(col).alias("mean"),
+        ((F.min(col) + F.max(col)) / 2).alias("midrange"))
+
+
+def modes(df: DataFrame, col: str) -> DataFrame:
+    """All values tied for the highest count (none when nothing repeats)."""
+    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("count"))
+    top = counts.agg(F.max("count")).first()[0] or 0
+    tied = counts.where((F.col("count") == top) & F.lit(top > 1))
+    return tied.withColumn("modes", F.lit(tied.count()).cast("long"))
+
+
+def majority(df: DataFrame, col: str, by: list[str] | None = None) -> DataFrame:
+    """Most frequent value (ties to the smallest), per group when ``by`` is given."""
+    counts = df.groupBy(*(by or []), col).agg(F.count(F.lit(1)).alias("count"))
+    return counts.groupBy(*(by or [])).agg(
+        F.min_by(col, F.struct((-F.col("count")).alias("n"), F.col(col))).alias(col))
+
+
+def sort_rows(df: DataFrame, keys: list[str | Column]) -> DataFrame:
+    return df.orderBy(*keys)
+
+
+def preview(df: DataFrame, n: int, order_by: list[str | Column]) -> DataFrame:
+    """The first n rows in the given order (a top-n, not a sample)."""
+    return df.orderBy(*order_by).limit(n)

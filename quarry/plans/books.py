@@ -563,3 +563,43 @@ def ingest_book_ratings(spark: SparkSession, data_dir: str, output: str | None =
     write_report(spark, out + "_report", {
         "read": int(valid + rejected), "rejected": int(rejected), "written": result.count()})
     return result
+
+
+# ---------------------------------------------------------------- factorisation
+
+def _als_inputs(spark: SparkSession, data_dir: str):
+    from quarry.operators import als
+    data, users, items = als.indexed(explicit_triples(spark, data_dir))
+    return data.cache(), users, items
+
+
+def recommend_als(spark: SparkSession, data_dir: str, n: int = 10, rank: int = 10, max_iter: int = 10,
+                  reg: float = 0.01, targets: DataFrame | None = None) -> DataFrame:
+    """Top-n books per target reader from explicit-feedback ALS, with titles.
+
+    Readers and ISBNs are numbered densely for ALS; books the reader already
+    rated may appear, as in a plain factor-model ranking.
+    """
+    from quarry.operators import als
+    data, users, items = _als_inputs(spark, data_dir)
+    model = als.fit_als(data, rank, max_iter, reg)
+    targets = targets if targets is not None else default_targets(spark, data_dir)
+    top = als.recommend(model, users, items, n, targets)
+    titles = load(spark, data_dir, "books", "isbn", "title")
+    return (_as_user_isbn(top).join(titles, "isbn", "left")
+            .select("user_id", "rank", "isbn", "score", F.coalesce("title", "isbn").alias("title")))
+
+
+def als_training_mse(spark: SparkSession, data_dir: str, rank: int = 10, max_iter: int = 10,
+                     reg: float = 0.01) -> DataFrame:
+    """Mean squared error of ALS on its own training ratings, overall and per reader."""
+    from quarry.operators import als
+    from quarry.operators.evaluate import rating_mse
+    data, users, items = _als_inputs(spark, data_dir)
+    model = als.fit_als(data, rank, max_iter, reg)
+    scored = model.transform(data)
+    overall = rating_mse(scored).select(F.lit("all").alias("scope"), F.lit(None).cast("long").alias("user_id"),
+                                        "n", "mse")
+    per_user = rating_mse(scored, by=["user"]).select(F.lit("user").alias("scope"),
+                                                      F.col("user").alias("user_id"), "n", "mse")
+    return overall.unionByName(per_user)

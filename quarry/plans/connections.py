@@ -565,3 +565,11 @@ def assign_fixed_centres(spark: SparkSession, data_dir: str,
     items = [F.struct(d.alias("d"), F.lit(i).alias("i")) for i, d in enumerate(dists)]
     best = F.array_min(F.array(*items)) if len(items) > 1 else items[0]
     return df.select(best["i"].cast("int").alias("cluster"), best["d"].alias("distance"), "label")
+
+
+def cluster_centers(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
+    """Centres of raw-feature k-means as (cluster, dim, value) rows."""
+    df = _labelled(spark, data_dir)
+    model = KMeans(k=k, seed=SEED, featuresCol="features").fit(df)
+    rows = [(i, d, float(v)) for i, c in enumerate(model.clusterCenters()) for d, v in enumerate(c)]
+    return spark.createDataFrame(rows, "cluster int, dim int, value double")

@@ -126,3 +126,17 @@ def approx_play_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10
     return (plays.groupBy("artist_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("artist_id", "n", F.col("_q")[0].cast("int").alias("p50"),
                     F.col("_q")[1].cast("int").alias("p90"), F.col("_q")[2].cast("int").alias("p99")))
+
+
+def implicit_als_factors(spark: SparkSession, data_dir: str, rank: int = 10, max_iter: int = 5,
+                         reg: float = 0.01, alpha: float = 1.0) -> DataFrame:
+    """Implicit-feedback ALS on canonical play counts; one latent vector per listener."""
+    from quarry.operators import als
+    plays = load(spark, data_dir, "plays", "listener_id", "artist_id", "play_count")
+    canon = canonical_plays(plays, alias_map(spark, data_dir))
+    counts = canon.groupBy(F.col("listener_id").alias("user"), F.col("artist_id").alias("item")).agg(
+        F.sum("play_count").cast("double").alias("rating"))
+    data, users, items = als.indexed(counts)
+    model = als.fit_als(data.cache(), rank, max_iter, reg, implicit=True, alpha=alpha)
+    return als.factors(model, users).select(F.col("user").alias("listener_id"),
+                                            F.col("features").alias("factors"))

@@ -371,3 +371,19 @@ def impute_categories_by_model(spark: SparkSession, data_dir: str, output: str |
     result = spark.read.schema("_id bigint, type string, t_pred bigint").json(base)
     vec.unpersist()
     return result
+
+
+def segment_shop_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every shop with its name cut into words of the category vocabulary.
+
+    The lexicon is the set of words that appear as pieces of the shops' own
+    category paths (for example a trade such as a bookshop or a tea house),
+    so names are segmented by the trades they mention; other characters stand
+    alone.
+    """
+    from quarry.operators.text import segment_names
+    shops = _shops(spark, data_dir)
+    lexicon = (shops.where(F.col("type").isNotNull())
+               .select(F.explode(F.split("type", ";")).alias("word"))
+               .select(F.trim("word").alias("word")).where(F.length("word") > 1).distinct())
+    return segment_names(shops, "name", lexicon, out="tokens")
