@@ -9,7 +9,9 @@ from quarry.sources.tables import LINKAGE_SCORES, load
 
 
 def _miss_sql(c: str) -> str:
-    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+    # NaN is tested through its text form: a numeric NaN test can be folded
+    # away by the SQL engine from the file's column statistics.
+    return f"CASE WHEN lower(CAST({c} AS VARCHAR)) = 'nan' THEN NULL ELSE {c} END"
 
 
 _LONG_SQL = " UNION ALL ".join(
