@@ -573,3 +573,35 @@ def cluster_centers(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame
     model = KMeans(k=k, seed=SEED, featuresCol="features").fit(df)
     rows = [(i, d, float(v)) for i, c in enumerate(model.clusterCenters()) for d, v in enumerate(c)]
     return spark.createDataFrame(rows, "cluster int, dim int, value double")
+
+
+def logistic_regression(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
+    """Binary logistic regression (L-BFGS, no intercept) for attack versus normal.
+
+    Features are min-max scaled on the training part of a 70/30 split; one
+    output row per test row with the prediction; test error is reported.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import MinMaxScaler
+
+    df = _labelled(spark, data_dir).withColumn("attack", (F.col("label") != "normal").cast("double"))
+    train, test = _split(df)
+    model = Pipeline(stages=[
+        MinMaxScaler(inputCol="features", outputCol="scaled"),
+        LogisticRegression(featuresCol="scaled", labelCol="attack", fitIntercept=False, maxIter=100),
+    ]).fit(train)
+    out = model.transform(test).select(F.col("attack").cast("int").alias("attack"),
+                                       F.col("prediction").cast("int").alias("prediction"))
+    err = out.agg(F.avg((F.col("attack") != F.col("prediction")).cast("double"))).first()[0]
+    write_report(spark, report or fresh_path(spark, "logistic_regression_report"), {"test_error": err})
+    return out
+
+
+def cluster_members(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    """Size and sorted member labels of each cluster of unit-normalised k-means."""
+    df = FE.normalize_rows(_labelled(spark, data_dir))
+    model = KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="cluster").fit(df)
+    return (model.transform(df).groupBy(F.col("cluster").cast("int").alias("cluster"))
+            .agg(F.count(F.lit(1)).alias("size"),
+                 F.sort_array(F.collect_set("label")).alias("labels")))

@@ -21,15 +21,19 @@ def _strip_blanks(c):
     return F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
 
 
-def parse_lookup(lines: DataFrame, value_as_long: bool = False) -> DataFrame:
+def parse_lookup(lines: DataFrame, value_as_long: bool = False, url_decode: bool = False) -> DataFrame:
     """(key, value) from ``id<TAB>value`` lines, dropping malformed ones.
 
     A line needs a tab; the trimmed id must be a 64-bit decimal integer; the
     value is the rest of the line without surrounding blanks and must not be
-    empty (or, with ``value_as_long``, must itself be an integer).
+    empty (or, with ``value_as_long``, must itself be an integer). With
+    ``url_decode`` escapes such as ``%20`` are decoded and a line with a bad
+    escape is dropped.
     """
     head, rest = split_first(F.col("line"), "\t")
     value = _strip_blanks(rest)
+    if url_decode:
+        value = F.try_url_decode(value)
     parsed = lines.select(parse_long(_strip_blanks(head)).alias("key"),
                           (parse_long(value) if value_as_long else value).alias("value"))
     parsed = parsed.where(F.col("key").isNotNull() & F.col("value").isNotNull())

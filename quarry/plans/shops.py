@@ -387,3 +387,25 @@ def segment_shop_names(spark: SparkSession, data_dir: str) -> DataFrame:
                .select(F.explode(F.split("type", ";")).alias("word"))
                .select(F.trim("word").alias("word")).where(F.length("word") > 1).distinct())
     return segment_names(shops, "name", lexicon, out="tokens")
+
+
+def find_labelable_shops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unlabelled shops that a forest predicts should carry a category code.
+
+    A seven-tree forest learns, from presence flags and word vectors of the
+    category path, whether a shop has a code; it is applied to the shops
+    without one, and those predicted to have one are returned.
+    """
+    rows = (_shops(spark, data_dir, "_id", "type", "t", "tel", "password", "has_menu")
+            .where(F.col("type").isNotNull())
+            .withColumn("tokens", split_tokens("type", ";"))
+            .withColumn("has_code", F.col("t").isNotNull().cast("double"))
+            .withColumn("tel_f", F.col("tel").isNotNull().cast("double"))
+            .withColumn("password_f", F.col("password").isNotNull().cast("double"))
+            .withColumn("menu_f", F.coalesce((F.col("has_menu") == 2).cast("double"), F.lit(0.0))))
+    w2v = Word2Vec(inputCol="tokens", outputCol="vec", vectorSize=10, minCount=0, seed=SEED).fit(rows)
+    data = VectorAssembler(inputCols=["tel_f", "password_f", "menu_f", "vec"], outputCol="features").transform(
+        w2v.transform(rows))
+    model = RandomForestClassifier(labelCol="has_code", featuresCol="features", numTrees=7, seed=SEED).fit(data)
+    scored = model.transform(data.where(F.col("t").isNull()))
+    return scored.where(F.col("prediction") == 1.0).select("_id", "type")

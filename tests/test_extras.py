@@ -91,3 +91,27 @@ def test_relational_helpers(spark):
     shown = {x["user"]: x["display"] for x in rel.attach_names(r.select("user").distinct(), names, "user", "name").collect()}
     assert shown == {1: "one", 2: "2"}
     assert rel.preview(r, 2, [F.col("rating").desc()]).collect()[0]["rating"] == 3.0
+
+
+def test_more_survey_operators(spark, sf0001):
+    from quarry.plans import shops
+    from quarry.sources.readers import unpivot_wide
+    wide = spark.createDataFrame([("b1", 1.0, None), ("b2", None, 3.0)], "isbn string, `7` double, `9` double")
+    long = {(r["column"], r["isbn"], r["value"]) for r in unpivot_wide(wide, "isbn", "column").collect()}
+    assert long == {("7", "b1", 1.0), ("9", "b2", 3.0)}
+    lr = connections.logistic_regression(spark, sf0001).collect()
+    assert lr and {r["prediction"] for r in lr} <= {0, 1}
+    members = connections.cluster_members(spark, sf0001).collect()
+    total = duckdb_result("SELECT count(*) AS n FROM connections", sf0001)["n"][0]
+    assert sum(r["size"] for r in members) == total
+    found = shops.find_labelable_shops(spark, sf0001).collect()
+    todo = set(duckdb_result("SELECT _id FROM shops WHERE t IS NULL AND type IS NOT NULL", sf0001)["_id"])
+    assert {r["_id"] for r in found} <= todo
+
+
+def test_lookup_url_decoding(spark):
+    from quarry.plans.plays import parse_lookup
+    # Made-up dictionary lines for the test.
+    lines = spark.createDataFrame([("1\tA%20B",), ("2\tbad%zz",), ("x3\tC",), ("4 D",), ("5\t  E \t",)], "line string")
+    got = {r["key"]: r["value"] for r in parse_lookup(lines, url_decode=True).collect()}
+    assert got == {1: "A B", 5: "E"}
