@@ -9,7 +9,6 @@ folder of its own, which keeps tests and laptops working.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -69,13 +68,3 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the working folder for one written output."""
     base = work_dir(spark)
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_parent(path: str) -> None:
-    """Create the parent folder of a local output path (remote stores need none)."""
-    if is_local_path(path):
-        os.makedirs(os.path.dirname(path.replace("file:", "", 1)) or ".", exist_ok=True)
