@@ -49,10 +49,23 @@ def information_gain(rows: DataFrame, features: list[str]) -> DataFrame:
 
     gain = H - (sum_v n_v log2 n_v - sum_{v,l} c_vl log2 c_vl) / n, base-2.
     ``rows`` has the features, ``label`` and ``w``. Returns feature,
-    feature_pos (position in ``features``) and gain.
+    feature_pos (position in ``features``) and gain. The label entropy is a
+    single number, computed first and used as a literal.
     """
-    long = unpivot_features(rows.withColumn("path", F.lit("")), features, ["path", "label", "w"])
-    return _gains_long(long).drop("path")
+    base = entropy_from_counts(rows.groupBy("label").agg(F.sum("w").alias("w")), []).first()
+    long = unpivot_features(rows, features, ["label", "w"])
+    per_feature = _split_terms(long, [])
+    gain = F.lit(base["entropy"]) - (F.col("_nv") - F.col("_cl")) / F.lit(float(base["n"]))
+    return per_feature.select("feature", "feature_pos", gain.alias("gain"))
+
+
+def _split_terms(long: DataFrame, node: list[str]) -> DataFrame:
+    """Per (node, feature): sum_v n_v log2 n_v and sum_{v,l} c log2 c."""
+    by_value_label = long.groupBy(*node, "feature", "feature_pos", "value", "label").agg(F.sum("w").alias("c"))
+    by_value = by_value_label.groupBy(*node, "feature", "feature_pos", "value").agg(
+        F.sum("c").alias("nv"), F.sum(_xlogx(F.col("c"))).alias("_cl"))
+    return by_value.groupBy(*node, "feature", "feature_pos").agg(
+        F.sum(_xlogx(F.col("nv"))).alias("_nv"), F.sum("_cl").alias("_cl"))
 
 
 def rank_gains(gains: DataFrame, node: list[str] | None = None) -> DataFrame:
@@ -124,11 +137,7 @@ def _gains_long(long: DataFrame) -> DataFrame:
     first = long.groupBy("path").agg(F.min("feature_pos").alias("_fp"))
     base_rows = long.join(first, "path").where(F.col("feature_pos") == F.col("_fp"))
     base = entropy_from_counts(base_rows.groupBy("path", "label").agg(F.sum("w").alias("w")), ["path"])
-    by_value_label = long.groupBy("path", "feature", "feature_pos", "value", "label").agg(F.sum("w").alias("c"))
-    by_value = by_value_label.groupBy("path", "feature", "feature_pos", "value").agg(
-        F.sum("c").alias("nv"), F.sum(_xlogx(F.col("c"))).alias("_cl"))
-    per_feature = by_value.groupBy("path", "feature", "feature_pos").agg(
-        F.sum(_xlogx(F.col("nv"))).alias("_nv"), F.sum("_cl").alias("_cl"))
+    per_feature = _split_terms(long, ["path"])
     gain = F.col("entropy") - (F.col("_nv") - F.col("_cl")) / F.col("n")
     return per_feature.join(base, "path").select("path", "feature", "feature_pos", gain.alias("gain"))
 

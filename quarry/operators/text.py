@@ -100,3 +100,17 @@ def extract_link_text(pages: DataFrame, ancestor: str = "div", suffix: str | Non
     """
     links = pages.select("page_id", "url", "html").mapInPandas(_links_in_pages(ancestor), LINK_SCHEMA)
     return links.where(F.col("text").endswith(suffix)) if suffix else links
+
+
+def annotate_json_lines(lines: DataFrame, schema: str, text_field: str, out_field: str = "tokens",
+                        lexicon: DataFrame | None = None) -> DataFrame:
+    """Parse JSON Lines records, add a token array for one text field, render them back.
+
+    ``lines`` has one JSON object per row in ``value``. The record keeps all
+    its fields; ``out_field`` is appended. Returns (value) ready to be written
+    as text.
+    """
+    parsed = lines.select(F.from_json("value", schema).alias("rec"),
+                          F.get_json_object("value", f"$.{text_field}").alias("_text"))
+    segmented = segment_names(parsed, "_text", lexicon, out="_tokens")
+    return segmented.select(F.to_json(F.col("rec").withField(out_field, F.col("_tokens"))).alias("value"))

@@ -115,3 +115,17 @@ def test_lookup_url_decoding(spark):
     lines = spark.createDataFrame([("1\tA%20B",), ("2\tbad%zz",), ("x3\tC",), ("4 D",), ("5\t  E \t",)], "line string")
     got = {r["key"]: r["value"] for r in parse_lookup(lines, url_decode=True).collect()}
     assert got == {1: "A B", 5: "E"}
+
+
+def test_json_annotation_round_trip(spark):
+    import json
+    from quarry.operators.text import annotate_json_lines
+    # Made-up shop records for the test.
+    records = [{"_id": 1, "name": "老书店", "t": 3}, {"_id": 2, "name": "Cafe 9", "type": "美食;咖啡"}]
+    lines = spark.createDataFrame([(json.dumps(r, ensure_ascii=False),) for r in records], "value string")
+    lex = spark.createDataFrame([("书店",)], "word string")
+    out = [json.loads(r["value"]) for r in annotate_json_lines(
+        lines, "_id long, name string, t int, type string", "name", "nlp", lex).collect()]
+    got = {r["_id"]: r for r in out}
+    assert got[1]["nlp"] == ["老", "书店"] and got[1]["t"] == 3
+    assert got[2]["nlp"] == ["C", "a", "f", "e", " ", "9"] and got[2]["type"] == "美食;咖啡"
