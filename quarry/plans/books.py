@@ -515,15 +515,25 @@ def age_modes(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("age", "count", F.lit(tied).cast("long").alias("modes")))
 
 
-def approx_book_reach(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct readers per book (HyperLogLog++, relative error ``rsd``).
-
-    The sketch is merged across partitions, so the bestseller costs one small
-    register array per task instead of a set of all its readers.
+def approx_book_reach(spark: SparkSession, data_dir: str, rsd: float = 0.01,
+                      exact_below: int = 1000, max_sketched: int = 10_000) -> DataFrame:
+    """Distinct readers per book: a HyperLogLog++ estimate for heavy books, exact for the rest.
+
+    A sketch's error is relative to the count, but for a book with a handful
+    of readers one reader is already more than 10%, so books whose estimate
+    is below ``exact_below`` are counted exactly. The heaviest books (at most
+    ``max_sketched``, a bounded table) keep their estimate and are removed
+    map-side before the exact count, so their rows are never shuffled; any
+    heavy book beyond that cap is simply counted exactly.
     """
-    return (_ratings(spark, data_dir, "user_id", "isbn")
-            .groupBy(normalize_isbn("isbn").alias("isbn"))
-            .agg(F.approx_count_distinct("user_id", rsd).alias("readers")))
+    rows = _ratings(spark, data_dir, "user_id", "isbn").select(normalize_isbn("isbn").alias("isbn"), "user_id")
+    sketched = rows.groupBy("isbn").agg(F.approx_count_distinct("user_id", rsd).alias("readers"))
+    heavy = (sketched.where(F.col("readers") >= exact_below)
+             .orderBy(F.col("readers").desc()).limit(max_sketched).select("isbn"))
+    exact = (rows.join(F.broadcast(heavy), "isbn", "left_anti")
+             .groupBy("isbn").agg(F.count_distinct("user_id").alias("_exact")))
+    return (sketched.join(exact, "isbn", "left")
+            .select("isbn", F.coalesce("_exact", "readers").alias("readers")))
 
 
 # ---------------------------------------------------------------- ingest
