@@ -529,7 +529,7 @@ def approx_book_reach(spark: SparkSession, data_dir: str, rsd: float = 0.01,
     rows = _ratings(spark, data_dir, "user_id", "isbn").select(normalize_isbn("isbn").alias("isbn"), "user_id")
     sketched = rows.groupBy("isbn").agg(F.approx_count_distinct("user_id", rsd).alias("readers"))
     heavy = (sketched.where(F.col("readers") >= exact_below)
-             .orderBy(F.col("readers").desc()).limit(max_sketched).select("isbn"))
+             .orderBy(F.col("readers").desc(), "isbn").limit(max_sketched).select("isbn"))
     exact = (rows.join(F.broadcast(heavy), "isbn", "left_anti")
              .groupBy("isbn").agg(F.count_distinct("user_id").alias("_exact")))
     return (sketched.join(exact, "isbn", "left")
