@@ -83,6 +83,14 @@ def one_hot(df: DataFrame, index_col: str, out: str = "vector", drop_last: bool
     return model.transform(df)
 
 
+def embed_tokens(df: DataFrame, col: str, size: int = 10, min_count: int = 0, seed: int = 42,
+                 out: str = "embedding") -> DataFrame:
+    """Word vectors fitted on ``col`` (an array of tokens), averaged per row."""
+    from pyspark.ml.feature import Word2Vec
+    model = Word2Vec(inputCol=col, outputCol=out, vectorSize=size, minCount=min_count, seed=seed).fit(df)
+    return model.transform(df)
+
+
 def feature_pipeline(categorical: list[str], numeric: list[str], label: str) -> Pipeline:
     """Indexers for the label and text columns plus an assembler -> (label, features).
 

@@ -388,26 +388,10 @@ def holdout_residuals(spark: SparkSession, data_dir: str, cutoff: str = HOLDOUT_
     train = R.consolidate(raw.where(F.col("rated_at") < cut), ["user", "item"])
     test = R.consolidate(raw.where(F.col("rated_at") >= cut), ["user", "item"])
     test = test.join(train.select("user", "item"), ["user", "item"], "left_anti")
-    asked = test.select("user", F.col("item").alias("item_j"), F.col("rating").alias("actual"))
-
-    rated = rec.rescale(train).select("user", F.col("item").alias("item_i"), "rating", "scaled")
-    cand = rec.spread_join(asked, rated, ["user"], ["item_j"])
-    keys = ["user", "item_j", "actual"]
-
-    devs = rec.slope_one_deviations(train)
-    slope = (cand.join(devs, ["item_j", "item_i"]).groupBy(*keys)
-             .agg((F.sum(F.col("sum_diff") + F.col("rating") * F.col("support"))
-                   / F.sum("support")).alias("est"))
-             .select(F.lit("slope_one").alias("method"), "user", (F.col("est") - F.col("actual")).alias("delta")))
-
-    sims = rec.mirror_similarities(rec.adjusted_cosine(train))
-    den = sims.groupBy("item_j").agg(F.sum(F.abs("sim")).alias("_den"))
-    rng = rec.user_ranges(train).select("user", F.col("min").alias("_lo"), F.col("max").alias("_hi"))
-    num = cand.join(sims, ["item_j", "item_i"]).groupBy(*keys).agg(
-        F.sum(F.col("sim") * F.col("scaled")).alias("_num"))
-    est = rec.unscale(F.col("_num") / F.col("_den"), F.col("_lo"), F.col("_hi"))
-    cosine = (num.join(den, "item_j").join(rng, "user").where(F.col("_den") != 0)
-              .select(F.lit("cosine").alias("method"), "user", (est - F.col("actual")).alias("delta")))
+    asked = test.select("user", "item", F.col("rating").alias("actual"))
+    delta = (F.col("estimate") - F.col("actual")).alias("delta")
+    slope = rec.predict_pairs_slope_one(train, asked).select(F.lit("slope_one").alias("method"), "user", delta)
+    cosine = rec.predict_pairs_cosine(train, asked).select(F.lit("cosine").alias("method"), "user", delta)
 
     d = F.col("delta")
     return (slope.unionByName(cosine).groupBy("method", "user").agg(
