@@ -123,3 +123,29 @@ def test_ages(spark):
                                  ("max", n - 1)], "name string, pos long")
     got = {r["name"]: r["value"] for r in values_at_positions(df, "value", pos).collect()}
     assert got == {"min": 13, "q1": 20, "median": 25, "q3": 35, "max": 70}
+
+
+LOAN = [  # house, marital status, salary, label
+    ("是", "单身", 125, "no"), ("否", "已婚", 100, "no"), ("否", "单身", 70, "no"), ("是", "已婚", 120, "no"),
+    ("否", "离异", 95, "yes"), ("否", "已婚", 60, "no"), ("是", "离异", 220, "no"), ("否", "单身", 85, "yes"),
+    ("否", "已婚", 75, "no"), ("否", "单身", 90, "yes"),
+]
+
+
+def test_loan_gain_tree_and_codes(spark):
+    from pyspark.ml import Pipeline
+
+    from quarry.operators import classify as C
+    from quarry.operators.features import frequency_indexer
+
+    df = spark.createDataFrame(LOAN, "house string, wenxin string, salary int, label string")
+    feats = ["house", "wenxin", "salary"]
+    assert df.where("salary > 100").count() == 3
+    rows = C.combos(df, feats, "label")
+    gains = {r["feature"]: r["gain"] for r in C.information_gain(rows, feats).collect()}
+    assert gains == pytest.approx({"house": 0.191631, "wenxin": 0.281291, "salary": 0.881291}, abs=1e-6)
+    leaves = C.tree_leaves(C.fit_id3(df, feats, "label")).collect()
+    assert len(leaves) == 10 and all(r["path"].startswith("salary=") for r in leaves)
+    stages = [frequency_indexer(c, f"{c}_code", order="alphabetAsc") for c in ["house", "wenxin", "label"]]
+    first = Pipeline(stages=stages).fit(df).transform(df.limit(1)).first()
+    assert (first["label_code"], first["house_code"], first["wenxin_code"], first["salary"]) == (0, 1, 0, 125)
