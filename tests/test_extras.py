@@ -93,7 +93,7 @@ def test_relational_helpers(spark):
     assert rel.preview(r, 2, [F.col("rating").desc()]).collect()[0]["rating"] == 3.0
 
 
-def test_more_survey_operators(spark, sf0001):
+def test_unpivot_regression_members_and_labelable(spark, sf0001):
     from quarry.plans import shops
     from quarry.sources.readers import unpivot_wide
     wide = spark.createDataFrame([("b1", 1.0, None), ("b2", None, 3.0)], "isbn string, `7` double, `9` double")
