@@ -597,3 +597,31 @@ def als_training_mse(spark: SparkSession, data_dir: str, rank: int = 10, max_ite
     per_user = rating_mse(scored, by=["user"]).select(F.lit("user").alias("scope"),
                                                       F.col("user").alias("user_id"), "n", "mse")
     return overall.unionByName(per_user)
+
+
+def als_holdout_mse(spark: SparkSession, data_dir: str, cutoff: str = HOLDOUT_CUTOFF, rank: int = 10,
+                    max_iter: int = 10, reg: float = 0.01) -> DataFrame:
+    """ALS error on ratings made after ``cutoff``, with the model fitted on earlier ratings.
+
+    Ratings are consolidated per (reader, book) on each side of the cutoff;
+    later pairs already rated before are left out, as are pairs whose reader
+    or book the model never saw. Returns the overall and per-reader MSE.
+    """
+    from quarry.operators import als
+    from quarry.operators.evaluate import rating_mse
+
+    raw = (_ratings(spark, data_dir).where(
+        F.col("user_id").isNotNull() & F.col("rated_at").isNotNull() & F.col("rating").between(1, 10))
+        .select(F.col("user_id").alias("user"), normalize_isbn("isbn").alias("item"), "rating", "rated_at"))
+    cut = F.lit(cutoff).cast("timestamp_ntz")
+    train = R.consolidate(raw.where(F.col("rated_at") < cut), ["user", "item"])
+    test = R.consolidate(raw.where(F.col("rated_at") >= cut), ["user", "item"])
+    test = test.join(train.select("user", "item"), ["user", "item"], "left_anti")
+    data, users, items = als.indexed(train)
+    model = als.fit_als(data.cache(), rank, max_iter, reg)
+    scored = als.predict(model, test, users, items)
+    overall = rating_mse(scored).select(F.lit("all").alias("scope"), F.lit(None).cast("long").alias("user_id"),
+                                        "n", "mse")
+    per_user = rating_mse(scored, by=["user"]).select(F.lit("user").alias("scope"),
+                                                      F.col("user").alias("user_id"), "n", "mse")
+    return overall.unionByName(per_user)

@@ -129,3 +129,11 @@ def test_json_annotation_round_trip(spark):
     got = {r["_id"]: r for r in out}
     assert got[1]["nlp"] == ["老", "书店"] and got[1]["t"] == 3
     assert got[2]["nlp"] == ["C", "a", "f", "e", " ", "9"] and got[2]["type"] == "美食;咖啡"
+
+
+def test_als_holdout_mse(spark, sf001):
+    rows = books.als_holdout_mse(spark, sf001).collect()
+    overall = [r for r in rows if r["scope"] == "all"]
+    assert len(overall) == 1 and overall[0]["n"] > 0 and overall[0]["mse"] >= 0
+    per_user = [r for r in rows if r["scope"] == "user"]
+    assert sum(r["n"] for r in per_user) == overall[0]["n"]
