@@ -194,15 +194,22 @@ def fit_categorical_bayes(df: DataFrame, features: list[str], label: str) -> Dat
     return priors.unionByName(lik)
 
 
+def significant(c: Column, digits: int = 12) -> Column:
+    """``c`` rounded to ``digits`` significant decimal digits (0 stays 0)."""
+    step = F.pow(F.lit(10.0), F.floor(F.log10(F.abs(c))) - (digits - 1))
+    return F.when(c == 0, F.lit(0.0)).otherwise(F.round(c / step) * step)
+
+
 def predict_categorical_bayes(probes: DataFrame, model: DataFrame, features: list[str],
-                              rel_tol: float = 1e-11) -> DataFrame:
+                              digits: int = 12) -> DataFrame:
     """Winning class and score for each probe (distinct feature tuples).
 
     score(c) = prior(c) * product of likelihoods, 0 for an unseen value.
-    Scores within ``rel_tol`` of the best count as tied; ties, including all
-    zero, go to the smallest label. Each probe is expanded to the model's
-    classes (a model summary of one name per class) and each feature's
-    likelihood is an equi-join.
+    Scores are compared rounded to ``digits`` significant digits; ties,
+    including all zero, go to the smallest label. Each probe is expanded to
+    the model's classes (a model summary of one name per class) and each
+    feature's likelihood is an equi-join; the winner is a per-probe minimum,
+    not a sort.
     """
     priors = model.where(F.col("kind") == "prior").select("label", F.col("prob").alias("prior"))
     lik = model.where(F.col("kind") == "likelihood")
@@ -217,11 +224,9 @@ def predict_categorical_bayes(probes: DataFrame, model: DataFrame, features: lis
                              & (F.col(f).cast("string") == F.col(f"_v{i}")), "left")
         score = score * F.coalesce(F.col(f"_p{i}"), F.lit(0.0))
     scored = scored.select(*probes.columns, "label", score.alias("score"))
-    best = Window.partitionBy(*probes.columns)
-    top = F.max("score").over(best)
-    tied = scored.withColumn("_top", top).where(F.col("score") >= F.col("_top") * (1 - rel_tol))
-    return (tied.groupBy(*probes.columns)
-            .agg(F.min_by(F.struct("label", "score"), F.col("label")).alias("_w"))
+    rank_key = F.struct((-significant(F.col("score"), digits)).alias("r"), F.col("label").alias("l"))
+    return (scored.groupBy(*probes.columns)
+            .agg(F.min_by(F.struct("label", "score"), rank_key).alias("_w"))
             .select(*probes.columns, F.col("_w.label").alias("prediction"), F.col("_w.score").alias("score")))
 
 

@@ -125,6 +125,40 @@ SELECT 'likelihood', ncfv.label, ncfv.feature, ncfv.value, (ncfv.n + 1) / (nc.n_
 FROM ncfv JOIN m USING (label, feature) JOIN nc USING (label)"""
 
 
+_BAYES_FEATURES = ["protocol", "service", "flag", "logged_in"]
+_SIG12_SQL = ("CASE WHEN {x} = 0 THEN 0.0 ELSE round({x} / pow(10.0, floor(log10(abs({x}))) - 11)) "
+              "* pow(10.0, floor(log10(abs({x}))) - 11) END")
+
+
+def _bayes_scores_sql(probes: str) -> str:
+    joins = "\n".join(
+        f"LEFT JOIN (SELECT label, value, prob FROM fm WHERE kind = 'likelihood' AND feature = '{f}') l{i} "
+        f"ON l{i}.label = pr.label AND l{i}.value = p.{f}" for i, f in enumerate(_BAYES_FEATURES))
+    product = " * ".join(f"coalesce(l{i}.prob, 0.0)" for i in range(len(_BAYES_FEATURES)))
+    return f"""fm AS ({FIT_CATEGORICAL_BAYES_SQL}),
+p AS ({probes}),
+pr AS (SELECT label, prob FROM fm WHERE kind = 'prior'),
+s AS (SELECT p.protocol, p.service, p.flag, p.logged_in, pr.label, pr.prob * {product} AS score
+      FROM p CROSS JOIN pr {joins}),
+w AS (SELECT *, row_number() OVER (PARTITION BY protocol, service, flag, logged_in
+                                   ORDER BY {_SIG12_SQL.format(x="score")} DESC, label) AS k FROM s)"""
+
+
+PREDICT_CATEGORICAL_BAYES_SQL = "WITH " + _bayes_scores_sql(
+    "SELECT * FROM (SELECT DISTINCT protocol FROM connections), (SELECT DISTINCT service FROM connections), "
+    "(SELECT DISTINCT flag FROM connections), (SELECT DISTINCT CAST(logged_in AS VARCHAR) AS logged_in FROM connections)"
+) + "\nSELECT protocol, service, flag, logged_in, label AS prediction, score FROM w WHERE k = 1"
+
+BAYES_CONFUSION_MATRIX_SQL = "WITH " + _bayes_scores_sql(
+    "SELECT DISTINCT protocol, service, flag, CAST(logged_in AS VARCHAR) AS logged_in FROM connections"
+) + """,
+c AS (SELECT x.label AS actual, w.label AS predicted, count(*) AS count FROM connections x
+      JOIN w ON w.k = 1 AND w.protocol = x.protocol AND w.service = x.service AND w.flag = x.flag
+       AND w.logged_in = CAST(x.logged_in AS VARCHAR) GROUP BY 1, 2)
+SELECT actual, predicted, count,
+       sum(CASE WHEN actual <> predicted THEN count ELSE 0 END) OVER () / sum(count) OVER () AS error FROM c"""
+
+
 def bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.fit_categorical_bayes(_conn(spark, data_dir, *CATEGORICAL, "label"), CATEGORICAL, "label")
 

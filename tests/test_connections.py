@@ -28,6 +28,8 @@ SQL_CASES = [
     (conn.column_frequencies, conn.COLUMN_FREQUENCIES_SQL),
     (conn.majority_label, conn.MAJORITY_LABEL_SQL),
     (conn.assign_fixed_centres, conn.ASSIGN_FIXED_CENTRES_SQL),
+    (conn.predict_categorical_bayes, conn.PREDICT_CATEGORICAL_BAYES_SQL),
+    (conn.bayes_confusion_matrix, conn.BAYES_CONFUSION_MATRIX_SQL),
 ]
 
 
@@ -114,9 +116,13 @@ def _brute_force_bayes(rows, feats):
             for i, v in enumerate(probe):
                 s *= (ncfv[(c, i, v)] + 1) / (nc[c] + m[(c, i)]) if ncfv[(c, i, v)] else 0.0
             scores.append((c, s))
-        top = max(s for _, s in scores)
-        winner = min(c for c, s in scores if s >= top * (1 - 1e-11))
-        out[probe] = (winner, top)
+        def sig(x):
+            if x == 0:
+                return 0.0
+            step = 10.0 ** (math.floor(math.log10(abs(x))) - 11)
+            return math.floor(x / step + 0.5) * step
+        winner = min(scores, key=lambda cs: (-sig(cs[1]), cs[0]))
+        out[probe] = winner
     return out
 
 
