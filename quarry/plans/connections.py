@@ -311,6 +311,19 @@ def _vectors(spark: SparkSession, data_dir: str, cols: list[str] = NUMERIC) -> D
     return FE.assemble(_conn(spark, data_dir, *cols, "label"), cols).select("features", "label")
 
 
+def _slots_sql(max_categories: int = 4) -> str:
+    counts = ", ".join(f"(SELECT count(DISTINCT {c}) FROM connections) AS k{i}" for i, c in enumerate(NUMERIC))
+    items = ", ".join(
+        f"CASE WHEN k{i} <= {max_categories} THEN CAST((SELECT count(DISTINCT x.{c}) FROM connections x "
+        f"WHERE x.{c} < t.{c}) AS DOUBLE) ELSE CAST(t.{c} AS DOUBLE) END" for i, c in enumerate(NUMERIC))
+    slots = ", ".join(f"CASE WHEN k{i} <= {max_categories} THEN {i} END" for i in range(len(NUMERIC)))
+    return (f"SELECT [{items}] AS features, list_filter([{slots}], lambda s: s IS NOT NULL)::INTEGER[] AS categorical, "
+            f"t.label FROM connections t, (SELECT {counts})")
+
+
+INDEX_CATEGORICAL_SLOTS_SQL = _slots_sql()
+
+
 def index_categorical_slots(spark: SparkSession, data_dir: str, max_categories: int = 4) -> DataFrame:
     """Slots with at most ``max_categories`` values become category indexes."""
     df, slots = FE.index_categorical_slots(_vectors(spark, data_dir), max_categories)

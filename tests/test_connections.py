@@ -29,6 +29,7 @@ SQL_CASES = [
     (conn.majority_label, conn.MAJORITY_LABEL_SQL),
     (conn.assign_fixed_centres, conn.ASSIGN_FIXED_CENTRES_SQL),
     (conn.predict_categorical_bayes, conn.PREDICT_CATEGORICAL_BAYES_SQL),
+    (conn.index_categorical_slots, conn.INDEX_CATEGORICAL_SLOTS_SQL),
     (conn.bayes_confusion_matrix, conn.BAYES_CONFUSION_MATRIX_SQL),
 ]
 
