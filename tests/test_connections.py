@@ -193,3 +193,50 @@ def test_split_and_clusters(spark, sf0001):
     assert all(math.sqrt(sum(x * x for x in r["centre"])) <= 1 + 1e-9 for r in km)
     slots = conn.index_categorical_slots(spark, sf0001).collect()
     assert len(slots) == total
+
+
+def _id3_brute_force(rows, features):
+    """Plain recursive ID3 over (values..., label) tuples; returns {path: (depth, label, n, pure)}."""
+    from collections import Counter
+
+    def entropy(labels):
+        n = len(labels)
+        return -sum(c / n * math.log2(c / n) for c in Counter(labels).values())
+
+    leaves = {}
+
+    def grow(subset, remaining, steps):
+        labels = [r[-1] for r in subset]
+        counts = Counter(labels)
+        pure = len(counts) == 1
+        majority = min(counts, key=lambda lab: (-counts[lab], lab))
+        path = " / ".join(steps)
+        if pure or not remaining:
+            leaves[path] = (len(steps), majority, len(subset), pure)
+            return
+        base = entropy(labels)
+        best, best_gain = None, None
+        for pos in remaining:
+            groups = {}
+            for r in subset:
+                groups.setdefault(r[pos], []).append(r[-1])
+            gain = round(base - sum(len(g) / len(subset) * entropy(g) for g in groups.values()), 9)
+            if best_gain is None or gain > best_gain or (gain == best_gain and pos > best):
+                best, best_gain = pos, gain
+        for value in sorted({r[best] for r in subset}):
+            grow([r for r in subset if r[best] == value], [p for p in remaining if p != best],
+                 steps + [f"{features[best]}={value}"])
+
+    grow(rows, list(range(len(features))), [])
+    return leaves
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_id3_matches_brute_force(spark, which, request):
+    folder = request.getfixturevalue(which)
+    rows = [tuple(r) for r in duckdb_result(
+        "SELECT protocol, service, flag, CAST(logged_in AS VARCHAR), label FROM connections", folder
+    ).itertuples(index=False)]
+    want = _id3_brute_force(rows, conn.CATEGORICAL)
+    got = {r["path"]: (r["depth"], r["label"], r["n"], r["pure"]) for r in conn.id3_tree(spark, folder).collect()}
+    assert got == want
