@@ -508,18 +508,22 @@ def gradient_boosted_trees(spark: SparkSession, data_dir: str, max_iter: int = 1
     return out
 
 
-def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_classifiers(spark: SparkSession, data_dir: str, attack_only: bool = False) -> DataFrame:
     """Test error of seven set-ups on one shared 70/30 split.
 
     tree, forest (3 trees), tree_indexed (slots with at most 10 values as
     categories), tree_unit_norm, tree_standardized, tree_min_max and
     naive_bayes (multinomial, after min-max scaling to keep counts
     non-negative). Preprocessing stages are fitted on the training part.
+    With ``attack_only`` the label is attack versus normal and boosted trees
+    (10 iterations) join as an eighth set-up.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import MinMaxScaler, Normalizer, StandardScaler, VectorIndexer
 
     df = _labelled(spark, data_dir)
+    if attack_only:
+        df = df.withColumn("label", F.when(F.col("label") == "normal", "normal").otherwise("attack"))
     train, test = _split(df)
     train, test = train.cache(), test.cache()
     indexer = StringIndexer(inputCol="label", outputCol="y", handleInvalid="keep")
@@ -539,6 +543,8 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
         "naive_bayes": [MinMaxScaler(inputCol="features", outputCol="f2"),
                         NaiveBayes(labelCol="y", featuresCol="f2", smoothing=1.0, modelType="multinomial")],
     }
+    if attack_only:
+        setups["boosted_trees"] = [GBTClassifier(labelCol="y", featuresCol="features", maxIter=10, seed=SEED)]
     n_test = test.count()
     rows = []
     for name, stages in setups.items():

@@ -240,3 +240,9 @@ def test_id3_matches_brute_force(spark, which, request):
     want = _id3_brute_force(rows, conn.CATEGORICAL)
     got = {r["path"]: (r["depth"], r["label"], r["n"], r["pure"]) for r in conn.id3_tree(spark, folder).collect()}
     assert got == want
+
+
+def test_compare_classifiers_with_boosting(spark, sf0001):
+    rows = {r["model"]: r for r in conn.compare_classifiers(spark, sf0001, attack_only=True).collect()}
+    assert len(rows) == 8 and "boosted_trees" in rows
+    assert all(0 <= r["error"] <= 1 for r in rows.values())
