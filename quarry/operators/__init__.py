@@ -1,0 +1 @@
+"""The algorithms as DataFrame operators: each takes and returns DataFrames."""

@@ -1,0 +1 @@
+"""Loading tables, reading text formats and writing results."""

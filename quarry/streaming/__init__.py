@@ -1,0 +1 @@
+"""Structured Streaming jobs with replay-safe, per-batch delta logs."""
