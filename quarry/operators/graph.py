@@ -43,20 +43,27 @@ def _canonical(edges: DataFrame) -> DataFrame:
             .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
 
 
+def _checksum(edges: DataFrame):
+    """Equal for equal edge sets, whatever their order."""
+    return edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")),
+                     F.sum(F.xxhash64("v", "u").cast("decimal(38,0)"))).first()
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                          max_rounds: int = 100) -> DataFrame:
     """(node, component) for every node of an edge; component = smallest node id."""
     work_dir(edges.sparkSession)
     current = _canonical(edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))).checkpoint()
+    before = _checksum(current)
     for _ in range(max_rounds):
-        nxt = _canonical(_small_star(_large_star(current))).checkpoint()
-        changed = (nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count())
-        current = nxt
-        if changed == 0:
+        current = _canonical(_small_star(_large_star(current))).checkpoint()
+        after = _checksum(current)
+        if after == before:
             break
+        before = after
     else:
         raise RuntimeError("connected components did not converge")
     roots = current.groupBy("u").agg(F.min("v").alias("component"))
-    centres = current.select(F.col("v").alias("u")).distinct().join(roots, "u", "left_anti") \
-        .select("u", F.col("u").alias("component"))
+    centres = current.select("v").distinct().select(F.col("v").alias("u"), F.col("v").alias("component"))
+    # Every edge of the final stars points at a centre, and no centre has an edge of its own.
     return roots.unionByName(centres).withColumnRenamed("u", "node")

@@ -16,29 +16,37 @@ from pyspark.sql import functions as F
 from quarry.session import work_dir
 
 
+def _offsets(parted: DataFrame) -> DataFrame:
+    """(_p, _off): what the partitions before each one add up to; one row per partition."""
+    before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    return (parted.groupBy("_p").agg(F.sum("_w").alias("_tot"))
+            .select("_p", F.coalesce(F.sum("_tot").over(before), F.lit(0)).alias("_off")))
+
+
 def running_total(df: DataFrame, order_cols: list[str], weight: str | None = None,
                   name: str = "running", partitions: int | None = None) -> DataFrame:
     """Add ``name`` = inclusive running sum of ``weight`` (1 per row if None).
 
     ``order_cols`` must order the rows totally (ties would be numbered in an
     unspecified order). The range-partitioned input is checkpointed so that
-    partition numbers and offsets come from one materialised copy.
+    partition numbers and offsets come from one materialised copy. Plain
+    numbering needs no second shuffle: the low 33 bits of
+    ``monotonically_increasing_id`` are a row's position in its partition.
     """
     work_dir(df.sparkSession)
-    w_col = F.col(weight) if weight else F.lit(1).cast("long")
     parted = (df.repartitionByRange(partitions, *order_cols) if partitions
               else df.repartitionByRange(*order_cols))
     parted = (parted.sortWithinPartitions(*order_cols)
-              .withColumn("_w", w_col)
+              .withColumn("_w", F.col(weight) if weight else F.lit(1).cast("long"))
+              .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + 1)
               .withColumn("_p", F.spark_partition_id())
               .checkpoint())
-    local_w = (Window.partitionBy("_p").orderBy(*order_cols)
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = parted.withColumn("_local", F.sum("_w").over(local_w))
-    totals = parted.groupBy("_p").agg(F.sum("_w").alias("_tot"))
-    before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_p", F.coalesce(F.sum("_tot").over(before), F.lit(0)).alias("_off"))
-    return (local.join(F.broadcast(offsets), "_p")
+    local = parted
+    if weight:
+        local_w = (Window.partitionBy("_p").orderBy(*order_cols)
+                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        local = parted.withColumn("_local", F.sum("_w").over(local_w))
+    return (local.join(F.broadcast(_offsets(parted)), "_p")
             .withColumn(name, F.col("_local") + F.col("_off"))
             .drop("_p", "_w", "_local", "_off"))
 
