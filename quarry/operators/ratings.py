@@ -53,11 +53,11 @@ def valid_rating_rows(ratings: DataFrame) -> DataFrame:
                         & is_isbn10("isbn_norm")))
 
 
-def recent_readers(ratings: DataFrame, days: int = 1) -> DataFrame:
+def recent_readers(ratings: DataFrame, days: int = 7) -> DataFrame:
     """Readers with a rating in the last ``days`` days of the feed.
 
     The default audience of the per-reader jobs (recommendations, neighbours,
-    distances): a daily refresh for the readers active in the latest day,
+    distances): a weekly refresh for the readers active in the latest week,
     measured against the newest timestamp in the table, so the audience grows
     with the feed. Each reader's output costs about the size of the catalogue
     their books link to, so the audience, not the feed, sets the run time.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import normalize_isbn
 from quarry.operators import order, ratings as R, recommend as rec
-from quarry.session import fresh_path
+from quarry.session import fresh_path, work_dir
 from quarry.sources.tables import load
 
 # SQL spelling of the ISBN clean-up: trim white space, drop one leading
@@ -38,8 +38,14 @@ def explicit_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     return v.select(F.col("user_id").alias("user"), F.col("isbn").alias("item"), "rating")
 
 
+def stored_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``explicit_triples`` computed once, for jobs that read them in several branches."""
+    work_dir(spark)
+    return explicit_triples(spark, data_dir).checkpoint()
+
+
 def default_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readers active in the latest day of the feed: who gets per-reader output."""
+    """Readers active in the latest week of the feed: who gets per-reader output."""
     return R.recent_readers(_ratings(spark, data_dir, "user_id", "rated_at"))
 
 
@@ -132,7 +138,7 @@ SELECT isbn_a, isbn_b, co_raters,
 
 def item_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjusted cosine similarity of every pair of books with a common reader."""
-    sims = rec.adjusted_cosine(explicit_triples(spark, data_dir))
+    sims = rec.adjusted_cosine(stored_triples(spark, data_dir))
     return sims.select(F.col("item_a").alias("isbn_a"), F.col("item_b").alias("isbn_b"),
                        "co_raters", "sim")
 
@@ -144,7 +150,7 @@ FROM v a JOIN v b ON a.user_id = b.user_id AND a.isbn <> b.isbn GROUP BY 1, 2"""
 
 def slope_one_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slope One deviation dev(j, i) and support for every ordered co-rated pair."""
-    devs = rec.slope_one_deviations(explicit_triples(spark, data_dir))
+    devs = rec.slope_one_deviations(stored_triples(spark, data_dir))
     return devs.select(F.col("item_j").alias("isbn_j"), F.col("item_i").alias("isbn_i"),
                        "dev", "support")
 
@@ -185,7 +191,7 @@ def recommend_slope_one(spark: SparkSession, data_dir: str, n: int = 20,
     result is written as Parquet (to ``output`` or a fresh folder under the
     session's working folder) and returned as read back.
     """
-    t = explicit_triples(spark, data_dir)
+    t = stored_triples(spark, data_dir)
     targets = targets if targets is not None else default_targets(spark, data_dir)
     top = rec.recommend_slope_one(t, n=n, targets=targets)
     titles = load(spark, data_dir, "books", "isbn", "title")
@@ -225,7 +231,7 @@ def recommend_item_cosine(spark: SparkSession, data_dir: str, n: int = 20,
     A prediction divides by the sum of |sim| over all other books, which pulls
     scores towards the middle of the reader's range (kept on purpose).
     """
-    t = explicit_triples(spark, data_dir)
+    t = stored_triples(spark, data_dir)
     targets = targets if targets is not None else default_targets(spark, data_dir)
     top = rec.recommend_item_cosine(t, n=n, targets=targets)
     return _as_user_isbn(top).select("user_id", "rank", "isbn", "score")
@@ -262,7 +268,7 @@ SELECT user_id, CAST(rank AS INTEGER) AS rank, isbn, score FROM r WHERE rank <=
 def recommend_user_knn(spark: SparkSession, data_dir: str, k: int = 1, n: int = 5,
                        targets: DataFrame | None = None) -> DataFrame:
     """Nearest-reader recommender: books of the k most Pearson-correlated readers."""
-    t = explicit_triples(spark, data_dir)
+    t = stored_triples(spark, data_dir)
     targets = targets if targets is not None else default_targets(spark, data_dir)
     top = rec.recommend_user_knn(t, k=k, n=n, targets=targets)
     return _as_user_isbn(top).select("user_id", "rank", "isbn", "score")
@@ -275,7 +281,7 @@ SELECT user_id, other_id, overlap, sabs AS distance FROM s"""
 def user_distances(spark: SparkSession, data_dir: str, r: float = 1.0,
                    targets: DataFrame | None = None) -> DataFrame:
     """Minkowski distance of each target reader to every reader sharing a book."""
-    t = explicit_triples(spark, data_dir)
+    t = stored_triples(spark, data_dir)
     targets = targets if targets is not None else default_targets(spark, data_dir)
     d = rec.minkowski_distances(t, r=r, targets=targets)
     return d.select(F.col("user").alias("user_id"), F.col("other").alias("other_id"),
@@ -289,7 +295,7 @@ SELECT user_id, other_id, overlap, {PEARSON_SQL} AS pearson FROM s"""
 def pearson_similarity(spark: SparkSession, data_dir: str,
                        targets: DataFrame | None = None) -> DataFrame:
     """Pearson correlation of each target reader with every reader sharing a book."""
-    t = explicit_triples(spark, data_dir)
+    t = stored_triples(spark, data_dir)
     targets = targets if targets is not None else default_targets(spark, data_dir)
     p = rec.pearson_from_sums(rec.user_pair_sums(t, targets))
     return p.select(F.col("user").alias("user_id"), F.col("other").alias("other_id"),
@@ -305,7 +311,7 @@ SELECT user_id, CAST(rank AS INTEGER) AS rank, other_id, sabs AS distance, overl
 def nearest_users(spark: SparkSession, data_dir: str, k: int = 5, min_overlap: int = 1,
                   targets: DataFrame | None = None) -> DataFrame:
     """The k nearest readers of each target by Manhattan distance over shared books."""
-    t = explicit_triples(spark, data_dir)
+    t = stored_triples(spark, data_dir)
     targets = targets if targets is not None else default_targets(spark, data_dir)
     near = rec.nearest_users(rec.minkowski_distances(t, 1.0, targets), k, min_overlap)
     return near.select(F.col("user").alias("user_id"), "rank", F.col("other").alias("other_id"),
@@ -387,7 +393,9 @@ def holdout_residuals(spark: SparkSession, data_dir: str, cutoff: str = HOLDOUT_
     cut = F.lit(cutoff).cast("timestamp_ntz")
     train = R.consolidate(raw.where(F.col("rated_at") < cut), ["user", "item"])
     test = R.consolidate(raw.where(F.col("rated_at") >= cut), ["user", "item"])
-    test = test.join(train.select("user", "item"), ["user", "item"], "left_anti")
+    work_dir(spark)
+    train = train.checkpoint()
+    test = test.join(train.select("user", "item"), ["user", "item"], "left_anti").checkpoint()
     asked = test.select("user", "item", F.col("rating").alias("actual"))
     delta = (F.col("estimate") - F.col("actual")).alias("delta")
     slope = rec.predict_pairs_slope_one(train, asked).select(F.lit("slope_one").alias("method"), "user", delta)
@@ -499,25 +507,13 @@ def age_modes(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("age", "count", F.lit(tied).cast("long").alias("modes")))
 
 
-def approx_book_reach(spark: SparkSession, data_dir: str, rsd: float = 0.01,
-                      exact_below: int = 1000, max_sketched: int = 10_000) -> DataFrame:
-    """Distinct readers per book: a HyperLogLog++ estimate for heavy books, exact for the rest.
+def approx_book_reach(spark: SparkSession, data_dir: str, log_k: int = 14) -> DataFrame:
+    """Distinct readers per book from one HyperLogLog sketch each (2^log_k registers, about 0.8% error).
 
-    A sketch's error is relative to the count, but for a book with a handful
-    of readers one reader is already more than 10%, so books whose estimate
-    is below ``exact_below`` are counted exactly. The heaviest books (at most
-    ``max_sketched``, a bounded table) keep their estimate and are removed
-    map-side before the exact count, so their rows are never shuffled; any
-    heavy book beyond that cap is simply counted exactly.
+    Books with few readers are sketched sparsely and come out exact.
     """
     rows = _ratings(spark, data_dir, "user_id", "isbn").select(normalize_isbn("isbn").alias("isbn"), "user_id")
-    sketched = rows.groupBy("isbn").agg(F.approx_count_distinct("user_id", rsd).alias("readers"))
-    heavy = (sketched.where(F.col("readers") >= exact_below)
-             .orderBy(F.col("readers").desc(), "isbn").limit(max_sketched).select("isbn"))
-    exact = (rows.join(F.broadcast(heavy), "isbn", "left_anti")
-             .groupBy("isbn").agg(F.count_distinct("user_id").alias("_exact")))
-    return (sketched.join(exact, "isbn", "left")
-            .select("isbn", F.coalesce("_exact", "readers").alias("readers")))
+    return rows.groupBy("isbn").agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_k)).alias("readers"))
 
 
 # ---------------------------------------------------------------- ingest
@@ -616,7 +612,9 @@ def als_holdout_mse(spark: SparkSession, data_dir: str, cutoff: str = HOLDOUT_CU
     cut = F.lit(cutoff).cast("timestamp_ntz")
     train = R.consolidate(raw.where(F.col("rated_at") < cut), ["user", "item"])
     test = R.consolidate(raw.where(F.col("rated_at") >= cut), ["user", "item"])
-    test = test.join(train.select("user", "item"), ["user", "item"], "left_anti")
+    work_dir(spark)
+    train = train.checkpoint()
+    test = test.join(train.select("user", "item"), ["user", "item"], "left_anti").checkpoint()
     data, users, items = als.indexed(train)
     model = als.fit_als(data.cache(), rank, max_iter, reg)
     scored = als.predict(model, test, users, items)
