@@ -15,6 +15,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_source(data_dir: str, name: str) -> str:
+    """The table as the source of a stream, whether it is one file or a folder of parts.
+
+    A stream takes a single file only by a pattern, so this one matches the table alone.
+    """
+    path = table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def load(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """Read one table, keeping only ``columns`` when given."""
     df = spark.read.parquet(table_path(data_dir, name))
