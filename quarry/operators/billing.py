@@ -65,12 +65,11 @@ PAIR_COLUMNS = ["account_id", "read_at", "prev_read_at", "usage", "tariff"]
 def bill(pairs: DataFrame, tariffs: DataFrame) -> DataFrame:
     """One row per usage pair with its total charge over all components and bands.
 
-    Charges are summed per whole pair (all its columns), so two readings
-    taken at the same instant still bill separately.
+    Each tariff's bands form one array, so a pair is priced in its own row and
+    equal pairs stay apart.
     """
-    rows = with_bands(pairs, tariffs.select("tariff", "tier", "lo", "hi", "component", "rate"))
-    units = band_units(F.col("usage"), F.col("lo"), F.col("hi"))
-    amount = (units.cast("decimal(20,0)") * F.col("rate")).cast(AMOUNT)
-    cols = [c for c in PAIR_COLUMNS if c in pairs.columns]
-    return (rows.groupBy(*cols).agg(F.sum(amount).cast(AMOUNT).alias("amount"))
-            .select(*cols, "amount"))
+    bands = tariffs.groupBy("tariff").agg(F.collect_list(F.struct("lo", "hi", "rate")).alias("_bands"))
+    charge = F.aggregate("_bands", F.lit(0).cast(AMOUNT), lambda total, band: (
+        total + (band_units(F.col("usage"), band["lo"], band["hi"]).cast("decimal(20,0)") * band["rate"]).cast(AMOUNT)
+    ).cast(AMOUNT))
+    return with_bands(pairs, bands).select(*[c for c in PAIR_COLUMNS if c in pairs.columns], charge.alias("amount"))

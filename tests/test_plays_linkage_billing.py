@@ -6,6 +6,8 @@ from decimal import Decimal
 
 import pytest
 
+from quarry.operators import billing as ops
+
 from quarry.operators import billing as B
 from quarry.plans import billing, linkage, plays
 from tests.oracle import assert_same, duckdb_result
@@ -94,3 +96,13 @@ def test_units_sum_to_usage(spark, sf001):
     bills = billing.bill_accounts(spark, sf001)
     joined = bills.join(units, ["account_id", "read_at"])
     assert joined.where("usage != `sum(units)`").count() == 0
+
+
+def test_readings_at_one_instant_are_billed_apart(spark):
+    # Made-up readings: three at the same time make two equal pairs.
+    readings = spark.sql("""SELECT 1L AS account_id, 'a' AS tariff, timestamp_ntz'2024-01-01 00:00:00' AS read_at, r AS reading
+                            FROM VALUES (10L), (20L), (30L) AS t(r)""")
+    tariffs = spark.sql("SELECT 'a' AS tariff, 1 AS tier, 0L AS lo, CAST(NULL AS BIGINT) AS hi, 'energy' AS component, "
+                        "CAST(2 AS DECIMAL(18,4)) AS rate")
+    rows = ops.bill(ops.usage_pairs(readings), tariffs).collect()
+    assert [float(r["amount"]) for r in rows] == [20.0, 20.0]
