@@ -6,28 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import name_tokens
+from quarry.session import work_dir
 
 
-def segment_names(df: DataFrame, col: str, lexicon: DataFrame | None = None, out: str = "tokens",
-                  max_word: int = 8) -> DataFrame:
+def segment_names(df: DataFrame, col: str, lexicon: DataFrame | None = None, out: str = "tokens") -> DataFrame:
     """Add a token array to every record, keeping all other fields.
 
     Without a lexicon each Han character is a token and other letter or digit
     runs are words. With a lexicon (a one-column table of words) a name is
     cut left to right, always taking the longest lexicon word that starts at
-    the current position, or one character when none does. The candidate
-    substrings of each name are joined to the lexicon (an equi-join), and the
+    the current position, or one character when none does. The substrings of
+    each name that are as long as some lexicon word are joined to the lexicon (an equi-join), and the
     left-to-right cut runs as an ``aggregate`` over positions inside the JVM.
     """
     if lexicon is None:
         return df.withColumn(out, name_tokens(col))
     words = lexicon.select(F.col(lexicon.columns[0]).alias("_w")).where(F.length("_w") > 1).distinct()
+    lengths = [row[0] for row in words.select(F.length("_w")).distinct().collect()]
+    work_dir(df.sparkSession)
     keyed = df.withColumn("_rid", F.monotonically_increasing_id()).withColumn("_txt", F.coalesce(F.col(col), F.lit("")))
     keyed = keyed.checkpoint()
     n = F.length("_txt")
     cands = (keyed.select("_rid", "_txt", F.posexplode(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0)))).alias("_i", "_p"))
              .where(F.col("_p") < F.length("_txt"))
-             .select("_rid", "_p", F.explode(F.sequence(F.lit(2), F.lit(max_word))).alias("_len"), "_txt")
+             .select("_rid", "_p", F.explode(F.array(*[F.lit(n) for n in lengths]).cast("array<int>")).alias("_len"), "_txt")
              .where(F.col("_p") + F.col("_len") <= F.length("_txt"))
              .select("_rid", "_p", "_len", F.substring("_txt", F.col("_p") + 1, F.col("_len")).alias("_w")))
     hits = (cands.join(words, "_w").groupBy("_rid", "_p").agg(F.max("_len").alias("_len"))
@@ -47,59 +49,27 @@ def segment_names(df: DataFrame, col: str, lexicon: DataFrame | None = None, out
     return joined.withColumn(out, cut["toks"]).drop("_rid", "_txt", "_best")
 
 
-LINK_SCHEMA = "page_id bigint, url string, href string, text string"
-
-
-def _links_in_pages(ancestor: str):
-    from html.parser import HTMLParser
-
-    import pandas as pd
-
-    class Links(HTMLParser):
-        def __init__(self):
-            super().__init__(convert_charrefs=True)
-            self.depth = 0
-            self.href = None
-            self.parts: list[str] = []
-            self.found: list[tuple[str, str]] = []
-
-        def handle_starttag(self, tag, attrs):
-            if tag == ancestor:
-                self.depth += 1
-            elif tag == "a" and self.depth > 0:
-                self.href = dict(attrs).get("href") or ""
-                self.parts = []
-
-        def handle_endtag(self, tag):
-            if tag == ancestor and self.depth > 0:
-                self.depth -= 1
-            elif tag == "a" and self.href is not None:
-                self.found.append((self.href, "".join(self.parts).strip()))
-                self.href = None
-
-        def handle_data(self, data):
-            if self.href is not None:
-                self.parts.append(data)
-
-    def run(batches):
-        for pdf in batches:
-            rows = []
-            for pid, url, html in zip(pdf["page_id"], pdf["url"], pdf["html"]):
-                parser = Links()
-                parser.feed(html or "")
-                rows.extend((pid, url, h, t) for h, t in parser.found)
-            yield pd.DataFrame(rows, columns=["page_id", "url", "href", "text"])
-    return run
+#: Character references that occur in link texts and addresses.
+REFERENCES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&nbsp;": "\u00a0", "&amp;": "&"}
 
 
 def extract_link_text(pages: DataFrame, ancestor: str = "div", suffix: str | None = None) -> DataFrame:
-    """Links (href, text) found inside ``ancestor`` elements, optionally only texts ending with ``suffix``.
+    """Links (page_id, url, href, text) inside ``ancestor`` elements, optionally only texts ending with ``suffix``.
 
-    Parsing is a per-page helper run on Arrow batches (``mapInPandas``) with the
-    standard library's tolerant HTML parser, so unclosed tags do not fail a page.
+    Blocks, links and their parts are cut out with patterns in the scan itself. A
+    block ends at its first closing tag; tags inside a link's text are removed.
     """
-    links = pages.select("page_id", "url", "html").mapInPandas(_links_in_pages(ancestor), LINK_SCHEMA)
-    return links.where(F.col("text").endswith(suffix)) if suffix else links
+    every = lambda text, pattern: F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    plain = F.regexp_replace("html", r"(?is)<!--.*?-->|<script\b.*?</script\s*>", "")
+    blocks = F.explode(every(plain, rf"(?is)<{ancestor}\b[^>]*>.*?</{ancestor}\s*>"))
+    links = (pages.select("page_id", "url", blocks.alias("block"))
+             .select("page_id", "url", F.explode(every(F.col("block"), r"(?is)<a\b[^>]*>.*?</a\s*>")).alias("link")))
+    href = F.regexp_extract("link", r"""(?is)^<a\b[^>]*?\bhref\s*=\s*["']?([^"'>]*)""", 1)
+    text = F.trim(F.regexp_replace("link", r"(?s)<[^>]*>", ""))
+    for reference, char in REFERENCES.items():
+        href, text = F.replace(href, F.lit(reference), F.lit(char)), F.replace(text, F.lit(reference), F.lit(char))
+    found = links.select("page_id", "url", href.alias("href"), text.alias("text"))
+    return found.where(F.col("text").endswith(suffix)) if suffix else found
 
 
 def annotate_json_lines(lines: DataFrame, schema: str, text_field: str, out_field: str = "tokens",

@@ -508,13 +508,12 @@ def gradient_boosted_trees(spark: SparkSession, data_dir: str, max_iter: int = 1
     return out
 
 
-def compare_classifiers(spark: SparkSession, data_dir: str, attack_only: bool = False) -> DataFrame:
-    """Test error of seven set-ups on one shared 70/30 split.
+def _compare(spark: SparkSession, data_dir: str, attack_only: bool) -> DataFrame:
+    """Wrong test rows of seven set-ups on one shared 70/30 split.
 
     tree, forest (3 trees), tree_indexed (slots with at most 10 values as
     categories), tree_unit_norm, tree_standardized, tree_min_max and
-    naive_bayes (multinomial, after min-max scaling to keep counts
-    non-negative). Preprocessing stages are fitted on the training part.
+    naive_bayes (multinomial, on the raw, non-negative columns). Preprocessing stages are fitted on the training part.
     With ``attack_only`` the label is attack versus normal and boosted trees
     (10 iterations) join as an eighth set-up.
     """
@@ -540,21 +539,30 @@ def compare_classifiers(spark: SparkSession, data_dir: str, attack_only: bool =
         "tree_standardized": [StandardScaler(inputCol="features", outputCol="f2", withMean=True,
                                              withStd=True), tree("f2")],
         "tree_min_max": [MinMaxScaler(inputCol="features", outputCol="f2"), tree("f2")],
-        "naive_bayes": [MinMaxScaler(inputCol="features", outputCol="f2"),
-                        NaiveBayes(labelCol="y", featuresCol="f2", smoothing=1.0, modelType="multinomial")],
+        "naive_bayes": [NaiveBayes(labelCol="y", featuresCol="features", smoothing=1.0, modelType="multinomial")],
     }
     if attack_only:
-        setups["boosted_trees"] = [GBTClassifier(labelCol="y", featuresCol="features", maxIter=10, seed=SEED)]
+        setups["boosted_trees"] = [setups["tree_indexed"][0],
+                                   GBTClassifier(labelCol="y", featuresCol="f2", maxIter=10, seed=SEED)]
     n_test = test.count()
     rows = []
     for name, stages in setups.items():
         model = Pipeline(stages=[indexer] + stages).fit(train)
-        err = (model.transform(test)
-               .agg(F.avg((F.col("prediction") != F.col("y")).cast("double"))).first()[0])
-        rows.append((name, float(err if err is not None else 0.0), n_test))
+        wrong = model.transform(test).where(F.col("prediction") != F.col("y")).count()
+        rows.append((name, wrong / max(n_test, 1), wrong, n_test))
     train.unpersist()
     test.unpersist()
-    return spark.createDataFrame(rows, "model string, error double, n_test bigint")
+    return spark.createDataFrame(rows, "model string, error double, n_wrong bigint, n_test bigint")
+
+
+def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test error of seven set-ups that tell the connection labels apart."""
+    return _compare(spark, data_dir, attack_only=False).select("model", "error", "n_test")
+
+
+def compare_classifiers_with_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test error of eight set-ups, boosted trees among them, that tell attacks from normal connections."""
+    return _compare(spark, data_dir, attack_only=True)
 
 
 # ---------------------------------------------------------------- clustering

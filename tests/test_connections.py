@@ -243,6 +243,6 @@ def test_id3_matches_brute_force(spark, which, request):
 
 
 def test_compare_classifiers_with_boosting(spark, sf0001):
-    rows = {r["model"]: r for r in conn.compare_classifiers(spark, sf0001, attack_only=True).collect()}
+    rows = {r["model"]: r for r in conn.compare_classifiers_with_boosting(spark, sf0001).collect()}
     assert len(rows) == 8 and "boosted_trees" in rows
     assert all(0 <= r["error"] <= 1 for r in rows.values())

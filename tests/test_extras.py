@@ -12,11 +12,11 @@ from quarry.plans import books, connections, pages, plays
 from tests.oracle import duckdb_result
 
 
-def _forward_longest(text, words, max_word=8):
+def _forward_longest(text, words):
     out, p = [], 0
     while p < len(text):
         best = 1
-        for n in range(2, max_word + 1):
+        for n in range(2, len(text) - p + 1):
             if text[p:p + n] in words and p + n <= len(text):
                 best = n
         out.append(text[p:p + best])
@@ -26,8 +26,8 @@ def _forward_longest(text, words, max_word=8):
 
 def test_segmentation_matches_brute_force(spark):
     # Made-up shop names and trade words for the test.
-    names = ["书店咖啡馆", "老书店", "咖啡", "", None, "KTV馆书店书", "茶馆茶"]
-    words = ["书店", "咖啡馆", "咖啡", "KTV馆", "茶馆", "馆书"]
+    names = ["书店咖啡馆", "老书店", "咖啡", "", None, "KTV馆书店书", "茶馆茶", "abcdefghij x"]
+    words = ["书店", "咖啡馆", "咖啡", "KTV馆", "茶馆", "馆书", "abcdefghij", "abc"]
     df = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "id int, name string")
     lex = spark.createDataFrame([(w,) for w in words], "word string")
     got = {r["id"]: list(r["tokens"]) for r in segment_names(df, "name", lex).collect()}

@@ -1,4 +1,4 @@
-"""Plan shape: no Cartesian products, Python only where parsing HTML, pruned scans."""
+"""Plan shape: no Cartesian products, no Python, pruned scans."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ def plan_text(df) -> str:
 JOBS = [
     books.consolidate_ratings, books.top_rated_books, books.co_rated_item_pairs, books.slope_one_deviations,
     books.item_similarities, books.recommend_item_cosine, books.recommend_user_knn, books.nearest_users,
-    books.holdout_residuals, books.keep_known_ratings, books.attach_titles, books.describe_ratings,
+    books.holdout_residuals, pages.navigation_links, books.keep_known_ratings, books.attach_titles, books.describe_ratings,
     plays.canonicalize_artists, plays.approx_play_quantiles, linkage.linkage_missing_stats,
     billing.itemized_charges, billing.allocate_tiers, connections.label_entropy, connections.information_gain,
     connections.fit_categorical_bayes, connections.column_frequencies, shops.pair_features, shops.tf_idf,
@@ -31,10 +31,6 @@ def test_no_cartesian_or_python(spark, sf0001, job):
         assert python_node not in plan
 
 
-def test_only_html_parsing_runs_python(spark, sf0001):
-    assert "MapInPandas" in plan_text(pages.navigation_links(spark, sf0001))
-
-
 def test_scan_is_pruned_and_filtered(spark, sf0001):
     plan = plan_text(books.user_profiles(spark, sf0001))
     assert "ReadSchema: struct<user_id:bigint,isbn:string,rating:double>" in plan
