@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import SPACE, as_rows, one_row_each
+from quarry.llm.tables import SPACE, as_rows, one_row_each, small_batches
 
 
 _OWNER = pa.schema([("text_sha256", pa.string()), ("keep_id", pa.int64()),
@@ -131,6 +131,7 @@ def _own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def text_owners(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(text_sha256, keep_id, ties, group_size): one row per distinct text."""
+    small_batches(docs)
     texts = docs.select(normalised(text_col).cast("binary").alias("text"),
                         F.col(id_col).cast("long").alias("id"))
     distinct = texts.mapInArrow(_combine, "text binary, smallest long, ties long, n long")

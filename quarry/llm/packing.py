@@ -27,7 +27,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import stored
+from quarry.llm.tables import small_batches, stored
 from quarry.operators.order import running_total
 
 #: How byte-level vocabularies split text before merging.
@@ -49,6 +49,7 @@ def token_pieces(docs: DataFrame, ranks: bytes, capacity: int, end_id: int = 0,
     ``ranks`` is the content of a byte-level vocabulary file, one "token rank" a
     line; tasks get it with their code. ``ids`` holds little-endian unsigned 32-bit numbers.
     """
+    small_batches(docs)
     schema = f"{id_col} long, piece int, start long, length long, ids binary"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

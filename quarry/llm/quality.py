@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.llm.tables import as_rows
+from quarry.llm.tables import BROADCAST_GROUPS, as_rows, small_batches
 from quarry.session import work_dir
 
 SYMBOLS = b"#*$%&|<>"
@@ -157,6 +157,7 @@ def _judged(docs: DataFrame, min_words: int = 50, max_repeated_percent: int = 50
             reach: float = 3.0, min_group: int = 200) -> DataFrame:
     """(row, quality) for every row of ``docs``."""
     work_dir(docs.sparkSession)
+    small_batches(docs)
 
     def measured(df: DataFrame) -> DataFrame:
         df = df.withColumn("counts", text_counts("text"))
@@ -164,7 +165,9 @@ def _judged(docs: DataFrame, min_words: int = 50, max_repeated_percent: int = 50
 
     fitted = (measured(docs.select("text", "lang", "source")).where(~F.col("failed"))
               .select("lang", "source", *[v.alias(k) for k, v in _measures("counts").items()]))
-    limits = fit_limits(fitted, reach, min_group).withColumnsRenamed({"lang": "of_lang", "source": "of_source"})
+    limits = fit_limits(fitted, reach, min_group).withColumnsRenamed({"lang": "of_lang", "source": "of_source"}).checkpoint()
+    if limits.count() <= BROADCAST_GROUPS:
+        limits = F.broadcast(limits)
     found = measured(as_rows(docs, text=F.col("text"), lang=F.col("lang"), source=F.col("source"))).join(
         limits, F.expr("lang <=> of_lang AND source <=> of_source"), "left")
     reasons = F.array_compact(F.array(*[

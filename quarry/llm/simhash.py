@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import as_rows, one_row_each, stored
+from quarry.llm.tables import as_rows, one_row_each, small_batches, stored
 from quarry.operators.graph import connected_components
 
 HASH_SEED = 42
@@ -167,6 +167,7 @@ def _groups(prints: DataFrame, max_bits: int) -> DataFrame:
 def group_near_copies(docs: DataFrame, shingle_words: int, max_bits: int,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, fingerprint, component_id) for every row; the fingerprint is a long."""
+    small_batches(docs)
     prints = stored(docs.select(F.col(id_col).cast("long").alias("id"),
                                 _fingerprints(shingle_words)(text_col).alias("fingerprint")), "simhash")
     return (prints.join(_groups(prints, max_bits), "fingerprint")
@@ -176,6 +177,7 @@ def group_near_copies(docs: DataFrame, shingle_words: int, max_bits: int,
 def drop_near_copies(docs: DataFrame, shingle_words: int, max_bits: int,
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row per group of near copies, that with the smallest id."""
+    small_batches(docs)
     prints = stored(docs.select(F.col(id_col).cast("long").alias("id"),
                                 _fingerprints(shingle_words)(text_col).alias("fingerprint")), "simhash")
     groups = stored(_groups(prints, max_bits), "near-copies")

@@ -11,6 +11,20 @@ from quarry.session import fresh_path
 SPACE = r"[\x20\x09-\x0D]+"
 
 
+#: Rows that a Python worker gets at once. Texts are long, so Spark's default of 10,000
+#: would fill the workers' memory.
+BATCH_ROWS = 1000
+#: Tables of up to this many groups are broadcast; Spark joins larger ones by shuffle.
+BROADCAST_GROUPS = 100_000
+
+
+def small_batches(docs: DataFrame) -> None:
+    """Lower the session's Arrow batch size to ``BATCH_ROWS`` for work on whole texts."""
+    conf, name = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= BATCH_ROWS:
+        conf.set(name, str(BATCH_ROWS))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared working folder and read back."""
     path = fresh_path(df.sparkSession, name)
