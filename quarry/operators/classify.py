@@ -234,9 +234,12 @@ def value_probes(df: DataFrame, features: list[str]) -> DataFrame:
     """Every combination of the observed values of ``features`` (as text).
 
     The value lists are per-feature domains; they are gathered into one row
-    and expanded with ``explode``, which yields their product.
+    and expanded with ``explode``, which yields their product. The values of
+    the first feature are spread over tasks before the others multiply them.
     """
     row = df.agg(*[F.collect_set(F.col(f).cast("string")).alias(f) for f in features])
-    for f in features:
+    for i, f in enumerate(features):
         row = row.withColumn(f, F.explode(f))
+        if i == 0:
+            row = row.repartition(f)
     return row

@@ -1,8 +1,8 @@
-"""Missing-aware column statistics, computed in one scan for many columns."""
+"""Column statistics, some of them aware of missing values, each in one scan."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -28,3 +28,17 @@ def class_contrast(df: DataFrame, cols: list[str], flag: str) -> DataFrame:
     return long_values(df, cols, [flag]).groupBy("score").agg(
         F.count_if(v.isNull()).alias("missing"),
         (F.avg(F.when(F.col(flag), v)) - F.avg(F.when(~F.col(flag), v))).alias("mean_diff"))
+
+
+def describe(col: str) -> list[Column]:
+    """Aggregates n, sum, mean and midrange, (min + max) / 2, of a numeric column."""
+    return [F.count(col).alias("n"), F.sum(col).alias("sum"), F.avg(col).alias("mean"),
+            ((F.min(col) + F.max(col)) / 2).alias("midrange")]
+
+
+def modes(df: DataFrame, col: str) -> DataFrame:
+    """(col, count, modes): all values tied for the highest count; none when no value repeats."""
+    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("count"))
+    top = counts.agg(F.max("count")).first()[0] or 0
+    tied = counts.where((F.col("count") == top) & F.lit(top > 1))
+    return tied.withColumn("modes", F.lit(tied.count()).cast("long"))

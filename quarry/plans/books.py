@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import normalize_isbn
 from quarry.operators import order, ratings as R, recommend as rec
+from quarry.operators.stats import describe, modes
 from quarry.session import fresh_path, work_dir
 from quarry.sources.tables import load
 
@@ -482,12 +483,9 @@ def describe_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum, count, mean and midrange of explicit ratings per year and overall (one rollup)."""
     r = (_ratings(spark, data_dir, "rating", "rated_at").where(F.col("rating").between(1, 10))
          .withColumn("year", F.year("rated_at").cast("int")))
-    agg = r.rollup("year").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("sum"),
-        ((F.min("rating") + F.max("rating")) / 2).alias("midrange"),
-        F.grouping("year").alias("_total"))
+    agg = r.rollup("year").agg(*describe("rating"), F.grouping("year").alias("_total"))
     return agg.select(F.when(F.col("_total") == 1, F.lit("all")).otherwise(F.lit("year")).alias("scope"),
-                      "year", "n", "sum", (F.col("sum") / F.col("n")).alias("mean"), "midrange")
+                      "year", "n", "sum", "mean", "midrange")
 
 
 AGE_MODES_SQL = """WITH c AS (SELECT age, count(*) AS count FROM readers WHERE age IS NOT NULL GROUP BY age),
@@ -498,13 +496,7 @@ FROM c, t WHERE c.count = t.top AND t.top > 1"""
 
 def age_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All reader ages tied for the highest count; none when no age repeats."""
-    counts = (load(spark, data_dir, "readers", "age").where(F.col("age").isNotNull())
-              .groupBy("age").agg(F.count(F.lit(1)).alias("count")))
-    top = counts.agg(F.max("count")).first()[0] or 0
-    modes = counts.where(F.col("count") == top)
-    tied = modes.count() if top > 1 else 0
-    return (modes.where(F.lit(top > 1))
-            .select("age", "count", F.lit(tied).cast("long").alias("modes")))
+    return modes(load(spark, data_dir, "readers", "age"), "age")
 
 
 def approx_book_reach(spark: SparkSession, data_dir: str, log_k: int = 14) -> DataFrame:

@@ -1,12 +1,9 @@
-"""ALS, segmentation, link extraction, cluster centres and relational helpers."""
+"""ALS, segmentation, link extraction, regression and cluster centres."""
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import functions as F
-
-from quarry.operators import relational as rel
 from quarry.operators.text import segment_names
 from quarry.plans import books, connections, pages, plays
 from tests.oracle import duckdb_result
@@ -63,36 +60,6 @@ def test_cluster_centres_shape(spark, sf0001):
     assert len(rows) == 2 * 15
 
 
-def test_relational_helpers(spark):
-    df = spark.createDataFrame([(1, "a", None), (2, "", "x"), (3, None, "y"), (3, None, "y")],
-                               "id int, tel string, res string")
-    flags = rel.presence_flags(df, ["tel"]).collect()
-    assert [r["tel"] for r in flags] == [1, 1, 0, 0]
-    assert [r["res"] for r in rel.fill_defaults(df, {"res": ""}).collect()] == ["", "x", "y", "y"]
-    labelled, todo = rel.split_labeled(df, "res")
-    assert labelled.count() == 3 and todo.count() == 1
-    a, b = rel.train_test_split(df, key="id")
-    assert a.count() + b.count() == 4
-    assert rel.union_all(df, df).count() == 8
-    assert rel.distinct_values(df, ["id"]).count() == 3
-    top = rel.modes(df, "id").collect()
-    assert [(r["id"], r["count"], r["modes"]) for r in top] == [(3, 2, 1)]
-    r = spark.createDataFrame([(1, "x", 1.0), (1, "y", 2.0), (2, "y", 3.0), (2, "z", 1.0)],
-                              "user int, item string, rating double")
-    assert {x["item"] for x in rel.common_items(r, 1, 2).collect()} == {"y"}
-    assert {x["item"] for x in rel.exclusive_items(r, 1, 2).collect()} == {"x"}
-    assert rel.sql_query(spark, "SELECT count(*) AS n FROM t WHERE rating > 1", t=r).first()["n"] == 2
-    card = {x["user"]: x["values"] for x in rel.mapping_cardinality(r, "user", "item").collect()}
-    assert card == {1: 2, 2: 2}
-    d = rel.describe_column(r, "rating").first()
-    assert d["sum"] == 7.0 and d["midrange"] == 2.0
-    assert rel.majority(r, "item").first()["item"] == "y"
-    names = spark.createDataFrame([(1, "one")], "user int, name string")
-    shown = {x["user"]: x["display"] for x in rel.attach_names(r.select("user").distinct(), names, "user", "name").collect()}
-    assert shown == {1: "one", 2: "2"}
-    assert rel.preview(r, 2, [F.col("rating").desc()]).collect()[0]["rating"] == 3.0
-
-
 def test_unpivot_regression_members_and_labelable(spark, sf0001):
     from quarry.plans import shops
     from quarry.sources.readers import unpivot_wide

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import recommend as rec
-from quarry.operators import relational as rel
 from quarry.operators.order import values_at_positions
+from quarry.operators.stats import describe, modes
 
 BANDS = ["Blues Traveler", "Broken Bells", "Deadmau5", "Norah Jones", "Phoenix", "Slightly Stoopid",
          "The Strokes", "Vampire Weekend"]
@@ -114,10 +114,10 @@ AGES = [13, 15, 16, 16, 19, 20, 20, 21, 22, 22, 25, 25, 25, 25, 30, 33, 33, 35,
 
 def test_ages(spark):
     df = spark.createDataFrame([(a,) for a in AGES], "value int")
-    d = rel.describe_column(df, "value").first()
+    d = df.agg(*describe("value")).first()
     assert (d["n"], d["sum"], d["midrange"]) == (27, 809, 41.5)
     assert math.isclose(d["mean"], 29.962963, abs_tol=1e-6)
-    assert sorted(r["value"] for r in rel.modes(df, "value").collect()) == [25, 35]
+    assert sorted(r["value"] for r in modes(df, "value").collect()) == [25, 35]
     n = len(AGES)
     pos = spark.createDataFrame([("min", 0), ("q1", n // 4), ("median", (n - 1) // 2), ("q3", 3 * n // 4),
                                  ("max", n - 1)], "name string, pos long")
