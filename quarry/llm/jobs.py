@@ -51,7 +51,7 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_pages(spark: SparkSession, data_dir: str, date: str = "2026-07-01T00:00:00Z") -> DataFrame:
     """Archive all pages as WARC and list what the archives hold."""
     pages = load(spark, data_dir, "pages", "page_id", "url", "html")
-    return warc.read_archives(warc.write_archives(pages, date)).select(
+    return warc.read_archives(warc.write_archives(pages, date), payloads=False).select(
         F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("long").alias("refers_to"), "problem")
 

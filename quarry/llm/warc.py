@@ -185,9 +185,13 @@ def write_archives(pages: DataFrame, date: str, least_bytes: int = 1000, id_col:
     return stored(listed.select(F.concat(F.lit(f"{folder}/"), "path").alias("path"), "records"), "archives")
 
 
-def read_archives(archives: DataFrame) -> DataFrame:
-    """The records of all archives in the column ``path``; columns as in ``RECORD``."""
-    columns = [part.split()[0] for part in RECORD.split(", ")]
+def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
+    """The records of all archives in the column ``path``; columns as in ``RECORD``.
+
+    Without ``payloads`` that column is left out; the digests are verified all the same.
+    """
+    schema = ", ".join(part for part in RECORD.split(", ") if payloads or part != "payload binary")
+    columns = [part.split()[0] for part in schema.split(", ")]
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path in (path for pdf in batches for path in pdf["path"]):
@@ -196,10 +200,10 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 rows, held = [], 0
                 for record in read_records(stream):
                     rows.append([record.get(c) for c in columns])
-                    held += len(record.get("payload") or b"")
+                    held += len(record.get("payload") or b"") if payloads else 0
                     if held > _CHUNK * 64 or len(rows) >= 5000:
                         yield pd.DataFrame(rows, columns=columns).astype({"payload_bytes": "Int64"})
                         rows, held = [], 0
                 yield pd.DataFrame(rows, columns=columns).astype({"payload_bytes": "Int64"})
 
-    return archives.select("path").repartition(max(1, archives.count())).mapInPandas(read, RECORD)
+    return archives.select("path").repartition(max(1, archives.count())).mapInPandas(read, schema)
