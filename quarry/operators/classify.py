@@ -243,3 +243,24 @@ def value_probes(df: DataFrame, features: list[str]) -> DataFrame:
         if i == 0:
             row = row.repartition(f)
     return row
+
+
+def bayes_holdout(rows: DataFrame, features: list[str], label: str, held_out: Column) -> DataFrame:
+    """(actual, predicted, count, error) of categorical Bayes on rows kept out of training.
+
+    ``label`` is a non-negative integer column; null features are a value of
+    their own. ``error`` is the share of all held-out rows predicted wrongly.
+    """
+    # Class names compare as text, so numbers are padded; every value gets a mark that null lacks.
+    known = rows.select(F.lpad(F.col(label).cast("string"), 19, "0").alias("label"), held_out.alias("_out"),
+                        *[F.coalesce(F.concat(F.lit("="), F.col(f).cast("string")), F.lit("null")).alias(f)
+                          for f in features])
+    model = fit_categorical_bayes(known.where(~F.col("_out")), features, "label").checkpoint()
+    test = combos(known.where("_out"), features, "label")
+    found = predict_categorical_bayes(test.select(*features).distinct(), model, features)
+    matrix = (test.join(found, features).groupBy(F.col("label").cast("long").alias("actual"),
+                                                 F.col("prediction").cast("long").alias("predicted"))
+              .agg(F.sum("w").alias("count")).checkpoint())
+    error = matrix.agg(F.sum(F.when(F.col("actual") != F.col("predicted"), F.col("count")).otherwise(0))
+                       / F.sum("count")).first()[0]
+    return matrix.withColumn("error", F.lit(error).cast("double"))

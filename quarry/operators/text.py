@@ -73,14 +73,15 @@ def extract_link_text(pages: DataFrame, ancestor: str = "div", suffix: str | Non
 
 
 def annotate_json_lines(lines: DataFrame, schema: str, text_field: str, out_field: str = "tokens",
-                        lexicon: DataFrame | None = None) -> DataFrame:
+                        lexicon: DataFrame | None = None, keep_spaces: bool = True) -> DataFrame:
     """Parse JSON Lines records, add a token array for one text field, render them back.
 
     ``lines`` has one JSON object per row in ``value``. The record keeps all
     its fields; ``out_field`` is appended. Returns (value) ready to be written
-    as text.
+    as text. Without ``keep_spaces`` tokens that are a single space are dropped.
     """
     parsed = lines.select(F.from_json("value", schema).alias("rec"),
                           F.get_json_object("value", f"$.{text_field}").alias("_text"))
     segmented = segment_names(parsed, "_text", lexicon, out="_tokens")
-    return segmented.select(F.to_json(F.col("rec").withField(out_field, F.col("_tokens"))).alias("value"))
+    tokens = F.col("_tokens") if keep_spaces else F.filter("_tokens", lambda token: token != " ")
+    return segmented.select(F.to_json(F.col("rec").withField(out_field, tokens)).alias("value"))

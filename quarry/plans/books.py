@@ -275,6 +275,23 @@ def recommend_user_knn(spark: SparkSession, data_dir: str, k: int = 1, n: int =
     return _as_user_isbn(top).select("user_id", "rank", "isbn", "score")
 
 
+RECOMMEND_USER_KNN_MANHATTAN_SQL = f"""WITH v AS ({EXPLICIT_VALUES_SQL}),
+d AS (SELECT a.user_id, b.user_id AS other_id, count(*) AS overlap, sum(abs(a.rating - b.rating)) AS distance
+      FROM v a JOIN v b ON a.isbn = b.isbn AND a.user_id <> b.user_id GROUP BY 1, 2),
+k AS (SELECT user_id, other_id, row_number() OVER (PARTITION BY user_id
+        ORDER BY round(distance, 9), overlap DESC, other_id) AS r FROM d),
+f AS (SELECT k.user_id, v.isbn, v.rating AS score FROM k JOIN v ON v.user_id = k.other_id AND k.r = 1
+      WHERE NOT EXISTS (SELECT 1 FROM v x WHERE x.user_id = k.user_id AND x.isbn = v.isbn)),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, isbn) AS rank FROM f)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, isbn, CAST(score AS DOUBLE) AS score FROM r WHERE rank <= 5"""
+
+
+def recommend_user_knn_manhattan(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """For every reader, the best new books of the one reader whose ratings differ least."""
+    top = rec.recommend_from_closest(stored_triples(spark, data_dir), n)
+    return _as_user_isbn(top).select("user_id", "rank", "isbn", F.col("score").cast("double").alias("score"))
+
+
 USER_DISTANCES_SQL = f"""WITH {USER_PAIR_SUMS_SQL}
 SELECT user_id, other_id, overlap, sabs AS distance FROM s"""
 

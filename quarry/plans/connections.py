@@ -15,7 +15,7 @@ from pyspark.ml.classification import (
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import classify as C
@@ -607,6 +607,16 @@ SELECT CASE WHEN d1 < d0 THEN 1 ELSE 0 END AS cluster, least(d0, d1) AS distance
 ASSIGN_FIXED_CENTRES_SQL = _assign_sql()
 
 
+def nearest_centre(vector: str, centres: list[list[float]]) -> Column:
+    """Struct (d, i): Euclidean distance and index of the nearest centre, ties to the lower index."""
+    dists = []
+    for i, centre in enumerate(centres):
+        lit = F.array(*[F.lit(float(v)) for v in centre])
+        sq = F.aggregate(F.zip_with(vector, lit, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, x: s + x)
+        dists.append(F.struct(F.sqrt(sq).alias("d"), F.lit(i).alias("i")))
+    return F.array_min(F.array(*dists))
+
+
 def assign_fixed_centres(spark: SparkSession, data_dir: str,
                          centres: list[list[float]] | None = None) -> DataFrame:
     """Nearest of the given centres (ties to the lower index) and its distance per row.
@@ -618,16 +628,30 @@ def assign_fixed_centres(spark: SparkSession, data_dir: str,
     if centres is None:
         lo_hi = df.agg(F.min("f"), F.max("f")).first()
         centres = [list(lo_hi[0]), list(lo_hi[1])]
-    dists = []
-    for c in centres:
-        lit = F.array(*[F.lit(float(v)) for v in c])
-        sq = F.aggregate(F.zip_with("f", lit, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, x: s + x)
-        dists.append(F.sqrt(sq))
-    items = [F.struct(d.alias("d"), F.lit(i).alias("i")) for i, d in enumerate(dists)]
-    best = F.array_min(F.array(*items)) if len(items) > 1 else items[0]
+    best = nearest_centre("f", centres)
     return df.select(best["i"].cast("int").alias("cluster"), best["d"].alias("distance"), "label")
 
 
+def find_anomalous_connections(spark: SparkSession, data_dir: str, n: int = 100, k: int = 2,
+                               report: str | None = None) -> DataFrame:
+    """The ``n`` connections farthest from the usual traffic, for an analyst to look at.
+
+    Usual traffic is what k-means finds on standardised numbers; the distance is
+    that to the nearest centre. The centres are reported beside the result.
+    """
+    raw = _conn(spark, data_dir, *NUMERIC, "label")
+    scaled = FE.standardize(FE.assemble(raw, NUMERIC).withColumn("raw", FE.as_array(NUMERIC)))
+    model = KMeans(k=k, seed=SEED, featuresCol="features").fit(scaled)
+    centres = [[float(x) for x in c] for c in model.clusterCenters()]
+    write_report(spark, report or fresh_path(spark, "traffic_centres"), {"centres": centres})
+    near = FE.to_array(scaled).withColumn("near", nearest_centre("features", centres))
+    top = near.orderBy(F.col("near.d").desc()).limit(n)
+    return top.select(
+        F.row_number().over(Window.orderBy(F.col("near.d").desc())).alias("rank"),  # over these n rows only
+        F.col("near.d").alias("distance"), "label", F.col("raw").alias("features"),
+        F.get(F.array(*[F.array(*[F.lit(x) for x in c]) for c in centres]), F.col("near.i")).alias("centre"))
+
+
 def cluster_centers(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     """Centres of raw-feature k-means as (cluster, dim, value) rows."""
     df = _labelled(spark, data_dir)

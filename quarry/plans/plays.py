@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import parse_long, split_first
 from quarry.operators.order import values_at_positions
 from quarry.operators.skew import spread_join
+from quarry.session import fresh_path, work_dir
 from quarry.sources.tables import load
 
 # SQL helpers: the text before and after the first tab of ``line``.
@@ -132,15 +133,39 @@ def approx_play_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10
                     F.col("_q")[1].cast("int").alias("p90"), F.col("_q")[2].cast("int").alias("p99")))
 
 
+def _implicit_model(spark: SparkSession, data_dir: str, rank: int, max_iter: int, reg: float, alpha: float):
+    """Implicit-feedback ALS on canonical play counts: (model, data, listeners, artists)."""
+    from quarry.operators import als
+    work_dir(spark)
+    counts = canonicalize_artists(spark, data_dir).select(
+        F.col("listener_id").alias("user"), F.col("artist_id").alias("item"), F.col("plays").cast("double").alias("rating"))
+    data, users, items = als.indexed(counts.checkpoint())
+    data = data.checkpoint()
+    return als.fit_als(data, rank, max_iter, reg, implicit=True, alpha=alpha), data, users, items
+
+
+def recommend_artists(spark: SparkSession, data_dir: str, n: int = 10, rank: int = 10, max_iter: int = 5,
+                      reg: float = 0.01, alpha: float = 1.0, output: str | None = None) -> DataFrame:
+    """For every listener, the ``n`` best artists they have not played, with names.
+
+    The vectors of all listeners and artists are stored beside the result.
+    """
+    from quarry.operators import als
+    model, data, users, items = _implicit_model(spark, data_dir, rank, max_iter, reg, alpha)
+    path = output or fresh_path(spark, "play_vectors")
+    als.factors(model, users).write.parquet(path + "_listeners")
+    als.item_factors(model, items).write.parquet(path + "_artists")
+    top = als.recommend_new(model, data, users, items, n)
+    names = read_lookup_artists(spark, data_dir)
+    return (top.join(names, top["item"] == names["artist_id"], "left")
+            .select(F.col("user").alias("listener_id"), "rank", F.col("item").alias("artist_id"),
+                    F.coalesce("name", F.col("item").cast("string")).alias("name"), "score"))
+
+
 def implicit_als_factors(spark: SparkSession, data_dir: str, rank: int = 10, max_iter: int = 5,
                          reg: float = 0.01, alpha: float = 1.0) -> DataFrame:
     """Implicit-feedback ALS on canonical play counts; one latent vector per listener."""
     from quarry.operators import als
-    plays = load(spark, data_dir, "plays", "listener_id", "artist_id", "play_count")
-    canon = canonical_plays(plays, alias_map(spark, data_dir))
-    counts = canon.groupBy(F.col("listener_id").alias("user"), F.col("artist_id").alias("item")).agg(
-        F.sum("play_count").cast("double").alias("rating"))
-    data, users, items = als.indexed(counts)
-    model = als.fit_als(data.cache(), rank, max_iter, reg, implicit=True, alpha=alpha)
+    model, _, users, _ = _implicit_model(spark, data_dir, rank, max_iter, reg, alpha)
     return als.factors(model, users).select(F.col("user").alias("listener_id"),
                                             F.col("features").alias("factors"))

@@ -294,11 +294,16 @@ def category_rules(shops: DataFrame, min_support: int = 100) -> DataFrame:
     return support.join(n_rules, "type").select("type", "t", "support", (F.col("_rules") > 1).alias("ambiguous"))
 
 
-def impute_by_rules(shops: DataFrame, rules: DataFrame, exclude=EXCLUDED_TYPES) -> DataFrame:
-    """Unlabelled shops get their path's best-supported rule (ties to the smaller code)."""
-    best = rules.groupBy("type").agg(
+def best_rules(rules: DataFrame) -> DataFrame:
+    """(type, _r): each path's rule of most support, ties to the smaller code."""
+    return rules.groupBy("type").agg(
         F.min_by(F.struct("t", "support", "ambiguous"),
                  F.struct((-F.col("support")).alias("ns"), F.col("t"))).alias("_r"))
+
+
+def impute_by_rules(shops: DataFrame, rules: DataFrame, exclude=EXCLUDED_TYPES) -> DataFrame:
+    """Unlabelled shops get their path's best-supported rule (ties to the smaller code)."""
+    best = best_rules(rules)
     todo = shops.where(F.col("t").isNull() & F.col("type").isNotNull() & ~F.col("type").isin(*exclude))
     out = todo.select("_id", "type").join(best, "type").select(
         "_id", "type", F.col("_r.t").alias("t_new"), F.col("_r.support").alias("support"),
@@ -373,6 +378,41 @@ def impute_categories_by_model(spark: SparkSession, data_dir: str, output: str |
     return result
 
 
+CLEAN_SHOPS_SQL = f"""WITH gone AS (SELECT id FROM ({DELETION_COMMANDS_SQL})),
+s AS (SELECT type, t, count(*) AS n FROM shops WHERE t IS NOT NULL AND type IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 100),
+r AS (SELECT type, t AS code, row_number() OVER (PARTITION BY type ORDER BY n DESC, t) AS k FROM s
+      WHERE type NOT IN ({", ".join(f"'{x}'" for x in EXCLUDED_TYPES)}))
+SELECT _id, name, tel, password, has_menu, x.type, coalesce(t, code) AS t, utotal, city,
+       t IS NULL AND code IS NOT NULL AS t_filled
+FROM shops x LEFT JOIN r ON r.type = x.type AND r.k = 1
+WHERE NOT EXISTS (SELECT 1 FROM gone WHERE gone.id = x._id)"""
+
+
+def clean_shops(spark: SparkSession, data_dir: str, min_support: int = 100, output: str | None = None) -> DataFrame:
+    """The shop table without confirmed duplicates and with category codes filled in by rule.
+
+    The rules are learned from all shops, removed ones included; ``t_filled``
+    marks the codes that come from them.
+    """
+    shops = _shops(spark, data_dir, "_id", "name", "tel", "password", "has_menu", "type", "t", "utotal", "city")
+    removed = deletion_commands(_pairs(spark, data_dir, "s1", "s2", "res")).select(F.col("id").alias("_id")).distinct()
+    codes = (best_rules(category_rules(shops, min_support)).where(~F.col("type").isin(*EXCLUDED_TYPES))
+             .select("type", F.col("_r.t").alias("_code")))
+    filled = (shops.join(removed, "_id", "left_anti").join(codes, "type", "left")
+              .select("_id", "name", "tel", "password", "has_menu", "type", F.coalesce("t", "_code").alias("t"),
+                      "utotal", "city", (F.col("t").isNull() & F.col("_code").isNotNull()).alias("t_filled")))
+    path = output or fresh_path(spark, "clean_shops")
+    filled.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def name_lexicon(shops: DataFrame) -> DataFrame:
+    """(word): the pieces of all category paths that are longer than one character."""
+    return (shops.where(F.col("type").isNotNull())
+            .select(F.explode(F.split("type", ";")).alias("word"))
+            .select(F.trim("word").alias("word")).where(F.length("word") > 1).distinct())
+
+
 def segment_shop_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shop with its name cut into words of the category vocabulary.
 
@@ -383,10 +423,7 @@ def segment_shop_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from quarry.operators.text import segment_names
     shops = _shops(spark, data_dir)
-    lexicon = (shops.where(F.col("type").isNotNull())
-               .select(F.explode(F.split("type", ";")).alias("word"))
-               .select(F.trim("word").alias("word")).where(F.length("word") > 1).distinct())
-    return segment_names(shops, "name", lexicon, out="tokens")
+    return segment_names(shops, "name", name_lexicon(shops), out="tokens")
 
 
 def find_labelable_shops(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ CASES = [
     (books.recommend_slope_one, books.RECOMMEND_SLOPE_ONE_SQL),
     (books.recommend_item_cosine, books.RECOMMEND_ITEM_COSINE_SQL),
     (books.recommend_user_knn, books.RECOMMEND_USER_KNN_SQL),
+    (books.recommend_user_knn_manhattan, books.RECOMMEND_USER_KNN_MANHATTAN_SQL),
     (books.user_distances, books.USER_DISTANCES_SQL),
     (books.pearson_similarity, books.PEARSON_SIMILARITY_SQL),
     (books.nearest_users, books.NEAREST_USERS_SQL),

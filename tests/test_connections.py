@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -246,3 +247,43 @@ def test_compare_classifiers_with_boosting(spark, sf0001):
     rows = {r["model"]: r for r in conn.compare_classifiers_with_boosting(spark, sf0001).collect()}
     assert len(rows) == 8 and "boosted_trees" in rows
     assert all(0 <= r["error"] <= 1 for r in rows.values())
+
+
+def test_anomalies_are_the_farthest(spark, sf0001):
+    rows = conn.find_anomalous_connections(spark, sf0001).orderBy("rank").collect()
+    raw = duckdb_result("SELECT * FROM connections", sf0001)[conn.NUMERIC].to_numpy(float)
+    spread = raw.std(0, ddof=1)
+    scaled = (raw - raw.mean(0)) / np.where(spread > 0, spread, 1)
+    centres = np.array([list(c) for c in {tuple(r["centre"]) for r in rows}])
+    far = np.sort(np.linalg.norm(scaled[:, None] - centres[None], axis=2).min(1))[::-1]
+    assert [r["rank"] for r in rows] == list(range(1, 101))
+    if len(centres) == 2:
+        assert [r["distance"] for r in rows] == pytest.approx(far[:100])
+    for r in rows:
+        own = (np.array(r["features"]) - raw.mean(0)) / np.where(spread > 0, spread, 1)
+        assert np.linalg.norm(own - np.array(r["centre"])) == pytest.approx(r["distance"])
+
+
+def test_bayes_holdout_against_plain_loops(spark):
+    from fractions import Fraction
+    from quarry.operators.classify import bayes_holdout
+    # Made-up rows; null is a value of its own, and the codes differ in length.
+    rows = [(i, [7, 12, 100][i * i % 3], ["a", None, "b"][i % 7 % 3], ["x", "y"][i % 5 % 2]) for i in range(120)]
+    df = spark.createDataFrame(rows, "id long, t long, f string, g string")
+    train, test = [r for r in rows if r[0] % 10 != 9], [r for r in rows if r[0] % 10 == 9]
+
+    def score(code, values):
+        own = [r for r in train if r[1] == code]
+        out = Fraction(len(own), len(train))
+        for i, v in enumerate(values, 2):
+            n = sum(r[i] == v for r in own)
+            out *= Fraction(n + 1, len(own) + len({r[i] for r in own})) if n else 0
+        return out
+    want: dict[tuple, int] = {}
+    for _, code, *values in test:
+        best = min({r[1] for r in train}, key=lambda c: (-score(c, values), c))
+        want[code, best] = want.get((code, best), 0) + 1
+    wrong = sum(n for (a, b), n in want.items() if a != b) / len(test)
+    got = bayes_holdout(df, ["f", "g"], "t", df["id"] % 10 == 9).collect()
+    assert {(r["actual"], r["predicted"]): r["count"] for r in got} == want
+    assert {r["error"] for r in got} == {wrong}

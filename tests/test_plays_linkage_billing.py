@@ -18,6 +18,7 @@ SQL_CASES = [
     (plays.five_number_summary, plays.FIVE_NUMBER_SUMMARY_SQL),
     (linkage.linkage_missing_stats, linkage.LINKAGE_MISSING_STATS_SQL),
     (linkage.linkage_class_contrast, linkage.LINKAGE_CLASS_CONTRAST_SQL),
+    (linkage.link_person_records, linkage.LINK_PERSON_RECORDS_SQL),
     (billing.bill_accounts, billing.BILL_ACCOUNTS_SQL),
     (billing.allocate_tiers, billing.ALLOCATE_TIERS_SQL),
     (billing.itemized_charges, billing.ITEMIZED_CHARGES_SQL),
@@ -106,3 +107,22 @@ def test_readings_at_one_instant_are_billed_apart(spark):
                         "CAST(2 AS DECIMAL(18,4)) AS rate")
     rows = ops.bill(ops.usage_pairs(readings), tariffs).collect()
     assert [float(r["amount"]) for r in rows] == [20.0, 20.0]
+
+
+def test_recommended_artists_are_new_and_best(spark, sf0001, tmp_path):
+    rows = plays.recommend_artists(spark, sf0001, output=str(tmp_path / "vectors")).collect()
+    vectors = lambda name, key: {r[key]: r["features"] for r in spark.read.parquet(str(tmp_path / f"vectors_{name}")).collect()}
+    artists, listeners = vectors("artists", "item"), vectors("listeners", "user")
+    had: dict[int, set] = {}
+    for r in plays.canonicalize_artists(spark, sf0001).collect():
+        had.setdefault(r["listener_id"], set()).add(r["artist_id"])
+    got: dict[int, dict] = {}
+    for r in rows:
+        got.setdefault(r["listener_id"], {})[r["artist_id"]] = r["score"]
+    assert sum(len(x) for x in got.values()) == len(rows)
+    for listener, played in had.items():
+        left = {a: sum(x * y for x, y in zip(listeners[listener], v)) for a, v in artists.items() if a not in played}
+        want = sorted(left.values(), reverse=True)[:10]
+        found = got.get(listener, {})
+        assert not played & found.keys()
+        assert sorted(found.values(), reverse=True) == pytest.approx(want, abs=1e-5)

@@ -133,3 +133,8 @@ def test_model_imputation(spark, sf0001):
     codes = set(duckdb_result("SELECT DISTINCT t FROM shops WHERE t IS NOT NULL", sf0001)["t"])
     assert len(out) == todo
     assert {r["t_pred"] for r in out} <= codes
+
+
+def test_clean_shops(spark, sf001, odd):
+    for folder in (sf001, odd):
+        assert_same(shops.clean_shops(spark, folder), shops.CLEAN_SHOPS_SQL, folder)
