@@ -1,6 +1,7 @@
 """Secret scan: candidates by pattern, false positives removed by a random forest.
 
-Any long run of key characters is a candidate. The forest judges it by its
+Any long run of key characters is a candidate, and so is a shorter value that is
+assigned to the name of a credential. The forest judges each by its
 length, how its characters follow each other, how much of it dictionary words
 cover, the path of its document and the neighbouring words. It learns from
 findings that people have labelled. Everything runs in Spark's own expressions
@@ -22,9 +23,19 @@ from pyspark.sql import functions as F
 
 from quarry.session import work_dir
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}"
+#: The end of a credential's name and what assigns a value to it in code, JSON, YAML and env files.
+ASSIGNED = (r"(?i:pass(?:word|wd|phrase|wort|code)?|pwd|secret|token|key|credentials?|contraseña|clave|mot de passe)"
+            r"""["'`]?[ \t]{0,8}[=:]{1,2}>?[ \t]{0,8}["'`]?""")
+#: A value ends at its quote; without quotes at a space, at the next "name=" of a list, or before closing punctuation.
+_VALUE = (r"""(?:(?<=")[^"\r\n]{4,}+(?=")|(?<=')[^'\r\n]{4,}+(?=')"""
+          r"""|(?![=:>])(?=[^\s"'`]{4})(?:[^\s"'`&.,;:)\]}>]"""
+          r"""|(?![&,;][\w .-]{1,40}=)[&.,;:)\]}>]++(?=[^\s"'`]))++)""")
+#: The first two look-behinds are cheap and rule out most places. "=" belongs to a long run only as padding at its end.
+CANDIDATE = (rf"""(?:(?<=[=:> \t"'`])(?<![^=:> \t"'`][ \t"'`])(?<={ASSIGNED}){_VALUE}"""
+             r"""|(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?!["'`]?[A-Za-z0-9+/_=-]))?)""")
 #: Characters of text kept on either side of a candidate.
 NEAR = 60
+_IN_CONTEXT = (rf"(?={CANDIDATE})(?<=(\A[\s\S]{{0,{NEAR - 1}}}|[\s\S]{{{NEAR}}})){CANDIDATE}(?=([\s\S]{{0,{NEAR}}}))")
 NUMBERS = ["log_length", "digit_share", "upper_share", "kind_changes", "vowel_changes", "covered"]
 
 
@@ -43,15 +54,12 @@ def find_candidates(docs: DataFrame, text_col: str = "text", path_col: str = "so
     """
     made = {text_col, path_col, "path", "ordinal", "candidate", "before", "after"}
     rest = [c for c in docs.columns if c not in made]
+    found = lambda group: F.regexp_extract_all(text_col, F.lit(_IN_CONTEXT), F.lit(group))
     cut = docs.where(F.col(text_col).rlike(CANDIDATE)).select(
         *rest, F.col(path_col).cast("string").alias("path"),
-        F.regexp_extract_all(text_col, F.lit(CANDIDATE), F.lit(0)).alias("_found"),
-        F.transform(F.split(text_col, CANDIDATE, -1),
-                    lambda x: F.struct(F.left(x, F.lit(NEAR)).alias("head"), F.right(x, F.lit(NEAR)).alias("tail")))
-        .alias("_between"))
-    between = F.col("_between")
+        found(0).alias("_found"), found(1).alias("_before"), found(2).alias("_after"))
     each = F.transform("_found", lambda c, i: F.struct(
-        i.alias("ordinal"), c.alias("candidate"), between[i]["tail"].alias("before"), between[i + 1]["head"].alias("after")))
+        i.alias("ordinal"), c.alias("candidate"), F.get("_before", i).alias("before"), F.get("_after", i).alias("after")))
     return cut.select(*rest, "path", F.inline(each))
 
 
