@@ -34,7 +34,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Lay the documents' tokens out in sequences."""
-    return packing.pack_documents(docs, jobs.vocabulary(), jobs.SEQUENCE_TOKENS)
+    return packing.pack_documents(docs, jobs.vocabulary(), jobs.SEQUENCE_TOKENS, jobs.added_tokens())
 
 
 STAGES = [

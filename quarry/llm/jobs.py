@@ -5,6 +5,7 @@ Each job takes (spark, data_dir) and returns one row per document, page or piece
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 from pathlib import Path
@@ -30,6 +31,12 @@ def vocabulary(folder: str | None = None) -> bytes:
     return Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()
 
 
+def added_tokens(folder: str | None = None) -> dict[str, int]:
+    """Strings that the vocabulary's tokenizer takes for one token each, with their ids."""
+    path = Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return {token["content"]: token["id"] for token in json.loads(path.read_text("utf-8"))["added_tokens"]}
+
+
 def mix_levels() -> dict[str, Column]:
     return {"domain": F.expr(DOMAIN), "lang": F.col("lang"), "source": F.col("source")}
 
@@ -45,7 +52,8 @@ def replace_personal_data(spark: SparkSession, data_dir: str, key: str | None =
 
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
-    return packing.pack_documents(load(spark, data_dir, "documents", "doc_id", "text"), vocabulary(), SEQUENCE_TOKENS)
+    docs = load(spark, data_dir, "documents", "doc_id", "text")
+    return packing.pack_documents(docs, vocabulary(), SEQUENCE_TOKENS, added_tokens())
 
 
 def archive_pages(spark: SparkSession, data_dir: str, date: str = "2026-07-01T00:00:00Z") -> DataFrame:

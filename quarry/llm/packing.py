@@ -36,28 +36,29 @@ SPLIT = (r"'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++"
 
 
 @functools.lru_cache(2)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
+def _encoding(ranks: bytes, added: tuple[tuple[str, int], ...]) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines())
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, special_tokens={},
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, special_tokens=dict(added),
                              mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs})
 
 
-def token_pieces(docs: DataFrame, ranks: bytes, capacity: int, end_id: int = 0,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def token_pieces(docs: DataFrame, ranks: bytes, capacity: int, end_id: int = 0, id_col: str = "doc_id",
+                 text_col: str = "text", added: dict[str, int] | None = None) -> DataFrame:
     """(id, piece, start, length, ids): each text's token ids and ``end_id``, cut to ``capacity``.
 
     ``ranks`` is the content of a byte-level vocabulary file, one "token rank" a
-    line; tasks get it with their code. ``ids`` holds little-endian unsigned 32-bit numbers.
+    line; tasks get it with their code. ``added`` maps strings that are one token wherever
+    they occur in a text to their ids. ``ids`` holds little-endian unsigned 32-bit numbers.
     """
     small_batches(docs)
     schema = f"{id_col} long, piece int, start long, length long, ids binary"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks)
+        encoding = _encoding(ranks, tuple((added or {}).items()))
         for batch in batches:
             rows: list[tuple] = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = np.array([*encoding.encode_ordinary(text or ""), end_id], "<u4")
+                ids = np.array([*encoding.encode(text or "", allowed_special="all"), end_id], "<u4")
                 start, end = 0, (ids.size - 1) % capacity + 1
                 for piece in range(-(-ids.size // capacity)):
                     rows.append((doc, piece, start, end - start, ids[start:end].tobytes()))
@@ -172,10 +173,10 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
             .select(*pieces.columns, (F.col("_sequence") + rank - F.col("_from")).alias("sequence_id"), "offset"))
 
 
-def pack_documents(docs: DataFrame, ranks: bytes, capacity: int) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks: bytes, capacity: int, added: dict[str, int] | None = None) -> DataFrame:
     """Pieces of all documents with their places; token ids are kept as a checksum.
 
     The ids themselves follow from ``token_pieces`` whenever they are needed.
     """
-    pieces = token_pieces(docs, ranks, capacity).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    pieces = token_pieces(docs, ranks, capacity, added=added).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return pack(stored(pieces, "pieces"), capacity)
