@@ -35,9 +35,15 @@ GIVEN_NAMES = {
     "cyrillic female": ["Анна", "Екатерина", "Елена", "Ирина", "Мария", "Наталья", "Ольга", "Светлана", "Татьяна"],
     "cyrillic male": ["Александр", "Алексей", "Андрей", "Владимир", "Дмитрий", "Иван", "Михаил", "Николай", "Сергей"],
 }
-#: Letters that stand in for each other.
-ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnprstvwz", "AEIOU", "BCDFGHJKLMNPRSTVWZ", "äöü", "áéíóú", "àèê",
-             "аеиоу", "бвгдзклмнпрст", "АЕИОУ", "БВГДЗКЛМНПРСТ"]
+_SMALL = ["aeiouy", "bcdfghjklmnpqrstvwxz", "äöüåæøœ", "áéíóúý", "àèêâîôûëïùò", "ñçšžčřłćńśźżđğşťďňţț", "ãõąęėįųūőűāēīěů",
+          "аеиоуыэюяёіїє", "бвгдзклмнпрстжйфхцчшщъьґў", "αεηιουωάέήίόύώϊϋΐΰ", "βγδζθκλμνξπρσςτφχψ",
+          "աեէըիոօ", "բգդզթժլխծկհձղճմյնշչպջռսվտրցւփքֆ"]
+#: Letters that stand in for each other. Capitals stand in for capitals.
+ALPHABETS = ["0123456789", *_SMALL, *["".join(dict.fromkeys(c.upper() for c in x if len(c.upper()) == 1)) for x in _SMALL]]
+#: For letters of no alphabet above.
+OTHER_SMALL, OTHER_CAPITALS = ALPHABETS[2], ALPHABETS[2].upper()
+#: A surrogate that is taken gets a letter more after every so many attempts.
+ATTEMPTS_A_LETTER = 2
 #: Endings of surnames that tell the gender.
 GENDERED = r"(ова|ева|ина|ская|ов|ев|ин|ский)$"
 
@@ -79,21 +85,22 @@ def _drawn(at: Column | int) -> Column:
 
 
 def _swapped(text: Column) -> Column:
-    """Each character replaced by one of its alphabet; others stay."""
+    """Each letter and digit replaced by one of its alphabet; other characters stay."""
     def one(char: Column, at: Column) -> Column:
-        out = char
-        for letters in ALPHABETS:
-            out = F.when(F.instr(F.lit(letters), char) > 0,
-                         F.substring(F.lit(letters), _drawn(at) % len(letters) + 1, F.lit(1))).otherwise(out)
-        return out
+        fitting = F.filter(F.array(*[F.lit(x) for x in ALPHABETS]), lambda letters: F.contains(letters, char))
+        letters = F.coalesce(F.get(fitting, F.lit(0)), F.when(char.rlike(r"^\p{Lu}"), OTHER_CAPITALS)
+                             .when(char.rlike(r"^\p{L}"), OTHER_SMALL).otherwise(char))
+        return F.substring(letters, _drawn(at) % F.greatest(F.length(letters), F.lit(1)) + 1, F.lit(1))
     return F.array_join(F.transform(F.split(text, ""), one), "")
 
 
 def _surrogate() -> Column:
-    """From the columns kind, canon and digest."""
+    """From the columns kind, canon, attempt and digest."""
     canon = F.col("canon")
+    more = F.floor(F.col("attempt") / ATTEMPTS_A_LETTER).cast("int")
+    longer = lambda text, letters: F.concat(text, F.left(F.repeat(letters, more), more))
     host, last = F.split_part(canon, F.lit("@"), F.lit(2)), F.regexp_extract(canon, r"\.(com|net|org)$", 1)
-    mail = F.concat(_swapped(F.concat(F.split_part(canon, F.lit("@"), F.lit(1)), F.lit("@"),
+    mail = F.concat(_swapped(F.concat(longer(F.split_part(canon, F.lit("@"), F.lit(1)), F.lit("na")), F.lit("@"),
                                       F.split_part(host, F.lit("."), F.lit(1)))),
                     F.lit(".example."), F.when(last == "", "com").otherwise(last))
     address = F.concat_ws(".", _drawn(0) % 223 + 1, _drawn(1) % 256, _drawn(2) % 256, _drawn(3) % 254 + 1)
@@ -105,7 +112,8 @@ def _surrogate() -> Column:
                       lambda d: valid(F.concat(stem, d)) == valid(canon))
     number = F.concat(stem, F.get(digits, _drawn(30) % F.size(digits)))
     ending = F.regexp_extract(canon, GENDERED, 1)
-    surname = F.concat(_swapped(F.left(canon, F.length(canon) - F.length(ending))), ending)
+    stem = F.left(canon, F.length(canon) - F.length(ending))
+    surname = F.concat(_swapped(longer(stem, F.lower(F.regexp_replace(stem, r"\P{L}", "")))), ending)
     return (F.when(F.col("kind") == "mail", mail).when(F.col("kind") == "address", address)
             .when(F.col("kind") == "phone", phone).when(F.col("kind") == "number", number).otherwise(surname))
 
