@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import exact_dedup, language, mixing, packing, pii, quality, simhash, warc
+from quarry.llm import exact_dedup, language, mixing, packing, pii, quality, search, simhash, warc
 from quarry.sources.tables import load
 
 SEQUENCE_TOKENS = 2048
@@ -96,3 +96,9 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, which one of its equal texts stays."""
     return exact_dedup.group_copies(load(spark, data_dir, "documents", "doc_id", "text"))
+
+
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark text best."""
+    return search.best_documents(load(spark, data_dir, "documents", "doc_id", "text"),
+                                 load(spark, data_dir, "benchmark", "item_id", "text"), size=10)
