@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import exact_dedup, language, mixing, packing, pii, quality, search, simhash, warc
+from quarry.llm import exact_dedup, language, mixing, packing, pii, quality, repeats, search, simhash, warc
 from quarry.sources.tables import load
 
 SEQUENCE_TOKENS = 2048
@@ -102,3 +102,12 @@ def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that match each benchmark text best."""
     return search.best_documents(load(spark, data_dir, "documents", "doc_id", "text"),
                                  load(spark, data_dir, "benchmark", "item_id", "text"), size=10)
+
+
+def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 200 bytes or more that occur elsewhere."""
+    found = repeats.find_repeats(load(spark, data_dir, "documents", "doc_id", "text"), width=200)
+    return found.select(
+        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"),
+        F.expr("aggregate(repeats, 0L, (sum, r) -> sum + r.end - r.start)").alias("n_removed"),
+        F.size("repeats").cast("long").alias("n_spans"), F.sha2(repeats.kept_bytes(), 256).alias("kept_sha256"))
