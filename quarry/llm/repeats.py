@@ -219,9 +219,10 @@ def find_repeats(docs: DataFrame, width: int = 200, id_col: str = "doc_id", text
     # Rows of equal id and text are told apart nowhere: they repeat the same bytes.
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(id_col).cast("long"), F.lit(-1)).alias("doc"),
                         F.xxhash64(text).alias("hash"), text.cast("binary").alias("text"))
-    shared = (_segment_rows(texts, width, ["bucket", "kind"]).groupBy("bucket")
-              .agg(F.count(F.lit(1)).alias("n"), F.min("kind").alias("low"), F.max("kind").alias("high"))
-              .where("n > 1").select("bucket", (F.col("low") != F.col("high")).alias("mixed")))
+    # Stored, so that Spark can split the join where a bucket is very common.
+    shared = stored(_segment_rows(texts, width, ["bucket", "kind"]).groupBy("bucket")
+                    .agg(F.count(F.lit(1)).alias("n"), F.min("kind").alias("low"), F.max("kind").alias("high"))
+                    .where("n > 1").select("bucket", (F.col("low") != F.col("high")).alias("mixed")), "shared-buckets")
     members = stored(_segment_rows(texts, width, list(_SEGMENT)).join(shared, "bucket"), "shared-segments")
 
     kinds = stored(members.where("mixed").groupBy("bucket", "kind").agg(
