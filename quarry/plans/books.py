@@ -331,7 +331,7 @@ def nearest_users(spark: SparkSession, data_dir: str, k: int = 5, min_overlap: i
     """The k nearest readers of each target by Manhattan distance over shared books."""
     t = stored_triples(spark, data_dir)
     targets = targets if targets is not None else default_targets(spark, data_dir)
-    near = rec.nearest_users(rec.minkowski_distances(t, 1.0, targets), k, min_overlap)
+    near = rec.nearest_users(t, k, targets, min_overlap)
     return near.select(F.col("user").alias("user_id"), "rank", F.col("other").alias("other_id"),
                        "distance", "overlap")
 

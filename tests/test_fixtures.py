@@ -73,7 +73,7 @@ def test_band_recommendations(spark):
     jordyn = _recs(rec.recommend_user_knn(t, k=4, targets=one_user(spark, "Jordyn")))
     assert jordyn["Blues Traveler"] == pytest.approx(3.050766, abs=1e-6)
     # Hailey and Sam are both at distance 4 from Chan; the larger overlap (Sam, 5 books) wins.
-    chan = rec.nearest_users(rec.minkowski_distances(t, 1, one_user(spark, "Chan")), k=2).collect()
+    chan = rec.nearest_users(t, k=2, targets=one_user(spark, "Chan")).collect()
     assert [(r["other"], r["distance"], r["overlap"]) for r in chan] == [("Sam", 4.0, 5), ("Hailey", 4.0, 3)]
 
 
