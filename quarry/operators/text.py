@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import name_tokens
@@ -15,24 +15,26 @@ def segment_names(df: DataFrame, col: str, lexicon: DataFrame | None = None, out
     Without a lexicon each Han character is a token and other letter or digit
     runs are words. With a lexicon (a one-column table of words) a name is
     cut left to right, always taking the longest lexicon word that starts at
-    the current position, or one character when none does. The substrings of
-    each name that are as long as some lexicon word are joined to the lexicon (an equi-join), and the
+    the current position, or one character when none does. Names meet the lexicon
+    on the first two characters of a word (an equi-join), the rest is compared there, and the
     left-to-right cut runs as an ``aggregate`` over positions inside the JVM.
     """
     if lexicon is None:
         return df.withColumn(out, name_tokens(col))
     words = lexicon.select(F.col(lexicon.columns[0]).alias("_w")).where(F.length("_w") > 1).distinct()
-    lengths = [row[0] for row in words.select(F.length("_w")).distinct().collect()]
+    longest = words.agg(F.coalesce(F.max(F.length("_w")), F.lit(0))).first()[0]
     work_dir(df.sparkSession)
     keyed = df.withColumn("_rid", F.monotonically_increasing_id()).withColumn("_txt", F.coalesce(F.col(col), F.lit("")))
     keyed = keyed.checkpoint()
     n = F.length("_txt")
-    cands = (keyed.select("_rid", "_txt", F.posexplode(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0)))).alias("_i", "_p"))
-             .where(F.col("_p") < F.length("_txt"))
-             .select("_rid", "_p", F.explode(F.array(*[F.lit(n) for n in lengths]).cast("array<int>")).alias("_len"), "_txt")
-             .where(F.col("_p") + F.col("_len") <= F.length("_txt"))
-             .select("_rid", "_p", "_len", F.substring("_txt", F.col("_p") + 1, F.col("_len")).alias("_w")))
-    hits = (cands.join(words, "_w").groupBy("_rid", "_p").agg(F.max("_len").alias("_len"))
+    head = lambda text: F.substring(text, 1, 2)
+    starts = (keyed.where(n > 1).select("_rid", "_txt", F.explode(F.sequence(F.lit(0), n - 2)).alias("_p"))
+              .select("_rid", "_p", F.substring("_txt", F.col("_p") + 1, F.lit(longest)).alias("_ahead"))
+              .withColumn("_head", head("_ahead")))
+    # Only the words found are shuffled, once for both groupings.
+    hits = (starts.join(words.withColumn("_head", head("_w")), "_head").where(F.startswith("_ahead", "_w"))
+            .select("_rid", "_p", F.length("_w").alias("_len")).repartition("_rid")
+            .groupBy("_rid", "_p").agg(F.max("_len").alias("_len"))
             .groupBy("_rid").agg(F.map_from_entries(F.collect_list(F.struct("_p", "_len"))).alias("_best")))
     joined = keyed.join(hits, "_rid", "left")
     positions = F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0)))
@@ -56,14 +58,21 @@ REFERENCES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&nbsp;": "
 def extract_link_text(pages: DataFrame, ancestor: str = "div", suffix: str | None = None) -> DataFrame:
     """Links (page_id, url, href, text) inside ``ancestor`` elements, optionally only texts ending with ``suffix``.
 
-    Blocks, links and their parts are cut out with patterns in the scan itself. A
-    block ends at its first closing tag; tags inside a link's text are removed.
+    A link may lie at any depth, also behind nested elements of the same name. Opening and closing
+    tags are counted along the page; a closing tag without an opening one counts for
+    nothing, and an element that is never closed reaches to the end. Comments and scripts
+    are skipped; tags inside a link's text are removed. Only tags and links are shuffled, not pages.
     """
-    every = lambda text, pattern: F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     plain = F.regexp_replace("html", r"(?is)<!--.*?-->|<script\b.*?</script\s*>", "")
-    blocks = F.explode(every(plain, rf"(?is)<{ancestor}\b[^>]*>.*?</{ancestor}\s*>"))
-    links = (pages.select("page_id", "url", blocks.alias("block"))
-             .select("page_id", "url", F.explode(every(F.col("block"), r"(?is)<a\b[^>]*>.*?</a\s*>")).alias("link")))
+    parts = F.regexp_extract_all(plain, F.lit(
+        rf"(?is)<{ancestor}(?=[\s/>])[^>]*>|</{ancestor}\s*>|<a(?=[\s/>])[^>]*>.*?</a\s*>"), F.lit(0))
+    along = Window.partitionBy("_page").orderBy("_at")
+    step = F.when(F.col("link").rlike(r"(?i)^<a[\s/>]"), 0).when(F.startswith("link", F.lit("</")), -1).otherwise(1)
+    links = (pages.select("page_id", "url", parts.alias("_parts"), F.monotonically_increasing_id().alias("_page"))
+             .select("page_id", "url", "_page", F.posexplode("_parts").alias("_at", "link"))
+             .withColumn("_step", step).withColumn("_sum", F.sum("_step").over(along))
+             .withColumn("_depth", F.col("_sum") - F.least(F.lit(0), F.min("_sum").over(along)))
+             .where("_step = 0 AND _depth > 0"))
     href = F.regexp_extract("link", r"""(?is)^<a\b[^>]*?\bhref\s*=\s*["']?([^"'>]*)""", 1)
     text = F.trim(F.regexp_replace("link", r"(?s)<[^>]*>", ""))
     for reference, char in REFERENCES.items():

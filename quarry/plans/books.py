@@ -124,7 +124,8 @@ def co_rated_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("rating").isNotNull())
             .select(F.col("user_id").alias("user"), normalize_isbn("isbn").alias("item"))
             .distinct())
-    return (rec.co_rated_pairs(rows)
+    work_dir(spark)
+    return (rec.co_rated_pairs(rows.checkpoint())
             .select(F.col("item_a").alias("isbn_a"), F.col("item_b").alias("isbn_b"), "co_raters"))
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import classify as C
 from quarry.operators import features as FE
+from quarry.operators.evaluate import random_split
 from quarry.session import fresh_path
 from quarry.sources.tables import CONNECTION_NUMERIC, load
 from quarry.sources.writers import write_report
@@ -431,13 +432,9 @@ def majority_label(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("count").alias("total")).select("service", "_m.label", "_m.count", "total")
 
 
-def train_test_split(spark: SparkSession, data_dir: str, weights: tuple[float, float] = (0.7, 0.3),
-                     seed: int = SEED) -> DataFrame:
+def train_test_split(spark: SparkSession, data_dir: str, share: float = 0.3, seed: int = SEED) -> DataFrame:
     """Every row once, marked train or test by a seeded random split."""
-    df = _conn(spark, data_dir, "duration", "protocol", "service", "label")
-    train, test = df.randomSplit(list(weights), seed=seed)
-    return (train.withColumn("part", F.lit("train"))
-            .unionByName(test.withColumn("part", F.lit("test"))))
+    return random_split(_conn(spark, data_dir, "duration", "protocol", "service", "label"), share, seed)
 
 
 # ---------------------------------------------------------------- trees and ensembles

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -186,7 +187,7 @@ def test_split_and_clusters(spark, sf0001):
     total = duckdb_result("SELECT count(*) AS n FROM connections", sf0001)["n"][0]
     parts = conn.train_test_split(spark, sf0001)
     assert parts.count() == total
-    assert parts.collect() == conn.train_test_split(spark, sf0001).collect()
+    assert Counter(parts.collect()) == Counter(conn.train_test_split(spark, sf0001).collect())
     cl = conn.cluster_connections(spark, sf0001).collect()
     assert sum(r["count"] for r in cl) == total and {r["cluster"] for r in cl} <= {0, 1}
     km = conn.kmeans_normalized(spark, sf0001).collect()
