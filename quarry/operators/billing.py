@@ -59,9 +59,6 @@ def itemize(pairs: DataFrame, tariffs: DataFrame) -> DataFrame:
                        (units.cast("decimal(20,0)") * F.col("rate")).cast(AMOUNT).alias("amount"))
 
 
-PAIR_COLUMNS = ["account_id", "read_at", "prev_read_at", "usage", "tariff"]
-
-
 def bill(pairs: DataFrame, tariffs: DataFrame) -> DataFrame:
     """One row per usage pair with its total charge over all components and bands.
 
@@ -72,4 +69,19 @@ def bill(pairs: DataFrame, tariffs: DataFrame) -> DataFrame:
     charge = F.aggregate("_bands", F.lit(0).cast(AMOUNT), lambda total, band: (
         total + (band_units(F.col("usage"), band["lo"], band["hi"]).cast("decimal(20,0)") * band["rate"]).cast(AMOUNT)
     ).cast(AMOUNT))
-    return with_bands(pairs, bands).select(*[c for c in PAIR_COLUMNS if c in pairs.columns], charge.alias("amount"))
+    return with_bands(pairs, bands).select(*pairs.columns, charge.alias("amount"))
+
+
+def compare(pairs: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """(account_id, tariff, amount, difference): all usage of an account priced under every tariff.
+
+    ``difference`` is to what the account owes under the tariffs it had. Usage
+    without a known tariff of its own is left out everywhere.
+    """
+    names = [row["tariff"] for row in tariffs.select("tariff").distinct().orderBy("tariff").collect()]  # a price list
+    known = pairs.where(F.col("tariff").isin(names)).select("account_id", "usage", F.col("tariff").alias("own"))
+    priced = bill(known.withColumn("tariff", F.explode(F.array(*[F.lit(n) for n in names]).cast("array<string>"))), tariffs)
+    own = F.when(F.col("own") == F.col("tariff"), F.col("amount")).otherwise(F.lit(0).cast(AMOUNT))
+    sums = priced.groupBy("account_id", "tariff").agg(F.sum("amount").cast(AMOUNT).alias("amount"), F.sum(own).alias("own"))
+    owed = F.sum("own").over(Window.partitionBy("account_id"))
+    return sums.select("account_id", "tariff", "amount", (F.col("amount") - owed).cast(AMOUNT).alias("difference"))

@@ -264,3 +264,53 @@ def bayes_holdout(rows: DataFrame, features: list[str], label: str, held_out: Co
     error = matrix.agg(F.sum(F.when(F.col("actual") != F.col("predicted"), F.col("count")).otherwise(0))
                        / F.sum("count")).first()[0]
     return matrix.withColumn("error", F.lit(error).cast("double"))
+
+
+def cross_validate_bayes(rows: DataFrame, features: list[str], label: str, fold: Column, folds: int = 10,
+                         digits: int = 12) -> DataFrame:
+    """(smoothing, fold, n_test, n_wrong, error) of categorical Bayes, each of ``folds`` folds held out once.
+
+    ``label`` is an integer column and ``fold`` a number from 1; null features are a value of
+    their own. 'seen' smooths over the values seen with a class and gives others 0, as
+    ``fit_categorical_bayes`` does; 'laplace' smooths over all values. All folds are scored
+    together: what a fold trains on is the count of all rows less its own.
+    """
+    work_dir(rows.sparkSession)
+    value = lambda f: F.coalesce(F.concat(F.lit("="), F.col(f).cast("string")), F.lit("null"))
+    weighted = (rows.select(fold.cast("int").alias("fold"), F.col(label).cast("long").alias("label"), *[value(f).alias(f) for f in features])
+                .groupBy("fold", "label", *features).agg(F.count(F.lit(1)).alias("w")).checkpoint())
+    every = F.explode(F.sequence(F.lit(1), F.lit(folds))).alias("fold")
+
+    def trained(counts: DataFrame, keys: list[str]) -> DataFrame:
+        """(fold, keys, n): rows outside the fold, where there are any."""
+        own = counts.groupBy("fold", *keys).agg(F.sum("w").alias("own"))
+        total = counts.groupBy(*keys).agg(F.sum("w").alias("total"))
+        left = F.col("total") - F.coalesce("own", F.lit(0))
+        return total.select("*", every).join(own, ["fold", *keys], "left").select("fold", *keys, left.alias("n")).where("n > 0")
+
+    long = unpivot_features(weighted, features, ["fold", "label", "w"])
+    seen = trained(long, ["label", "feature", "value"]).checkpoint()
+    within = seen.groupBy("fold", "label", "feature").agg(F.count(F.lit(1)).alias("m_seen"))
+    overall = seen.groupBy("fold", "feature").agg(F.countDistinct("value").alias("m"))
+    classes = trained(weighted, ["label"])
+    classes = classes.join(classes.groupBy("fold").agg(F.sum("n").alias("total")), "fold").select(
+        "fold", F.col("label").alias("c"), F.col("n").alias("n_c"), (F.col("n") / F.col("total")).alias("prior"))
+    # Each distinct test row meets the classes of its fold, a summary of one row per class.
+    scored = weighted.select("fold", *features).distinct().join(classes, "fold")
+    by = {"seen": F.col("prior"), "laplace": F.col("prior")}
+    for i, f in enumerate(features):
+        of = lambda df: df.where(F.col("feature") == f).drop("feature")
+        scored = (scored.join(of(seen).select("fold", F.col("label").alias("c"), F.col("value").alias(f), F.col("n").alias(f"_n{i}")),
+                              ["fold", "c", f], "left")
+                  .join(of(within).select("fold", F.col("label").alias("c"), F.col("m_seen").alias(f"_s{i}")), ["fold", "c"])
+                  .join(of(overall).select("fold", F.col("m").alias(f"_m{i}")), "fold"))
+        n = F.coalesce(f"_n{i}", F.lit(0))
+        by["seen"] *= F.when(n > 0, (n + 1) / (F.col("n_c") + F.col(f"_s{i}"))).otherwise(0.0)
+        by["laplace"] *= (n + 1) / (F.col("n_c") + F.col(f"_m{i}"))
+    winner = lambda score: F.min_by("c", F.struct(-significant(score, digits), F.col("c")))
+    found = scored.groupBy("fold", *features).agg(*[winner(score).alias(name) for name, score in by.items()])
+    wrong = lambda name: F.sum(F.when(F.col(name).eqNullSafe(F.col("label")), 0).otherwise(F.col("w")))
+    sums = weighted.join(found, ["fold", *features], "left").groupBy("fold").agg(
+        F.sum("w").alias("n_test"), *[wrong(name).alias(name) for name in by])
+    return (sums.select("fold", "n_test", F.expr("stack(2, 'seen', seen, 'laplace', laplace) AS (smoothing, n_wrong)"))
+            .select("smoothing", "fold", "n_test", "n_wrong", (F.col("n_wrong") / F.col("n_test")).alias("error")))

@@ -54,3 +54,18 @@ def allocate_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def itemized_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, rate and exact amount per billed usage, band and price component."""
     return B.itemize(_pairs(spark, data_dir), _tariffs(spark, data_dir))
+
+
+COMPARE_TARIFFS_SQL = f"""WITH {PAIRS_SQL},
+priced AS (SELECT u.account_id, u.tariff AS own, t.tariff,
+                  CAST(sum(CAST({UNITS_SQL} AS DECIMAL(20,0)) * rate) AS DECIMAL(38,4)) AS amount
+           FROM u, tariffs t GROUP BY 1, 2, 3),
+sums AS (SELECT account_id, tariff, sum(amount) AS amount,
+                sum(CASE WHEN own = tariff THEN amount ELSE 0 END) AS own FROM priced GROUP BY 1, 2)
+SELECT account_id, tariff, CAST(amount AS DECIMAL(38,4)) AS amount,
+       CAST(amount - sum(own) OVER (PARTITION BY account_id) AS DECIMAL(38,4)) AS difference FROM sums"""
+
+
+def compare_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each account would have paid under every tariff, against what it was billed."""
+    return B.compare(_pairs(spark, data_dir), _tariffs(spark, data_dir))

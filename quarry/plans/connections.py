@@ -14,6 +14,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from quarry.operators import classify as C
 from quarry.operators import features as FE
 from quarry.operators.evaluate import random_split
-from quarry.session import fresh_path
+from quarry.session import fresh_path, work_dir
 from quarry.sources.tables import CONNECTION_NUMERIC, load
 from quarry.sources.writers import write_report
 
@@ -578,6 +579,20 @@ def cluster_connections(spark: SparkSession, data_dir: str, k: int = 2,
             .agg(F.count(F.lit(1)).alias("count")))
 
 
+def choose_cluster_count(spark: SparkSession, data_dir: str, counts: tuple[int, ...] = (2, 3, 4, 8)) -> DataFrame:
+    """Mean distance of connections to their nearest centre for several cluster counts, with the centres.
+
+    The fits share one stored copy of the features; all distances are averaged in one pass.
+    """
+    work_dir(spark)
+    rows = _conn(spark, data_dir, *NUMERIC).select(FE.as_array(NUMERIC).alias("f")).checkpoint()
+    vectors = rows.select(array_to_vector("f").alias("features"))
+    centres = {k: [[float(x) for x in c] for c in KMeans(k=k, seed=SEED).fit(vectors).clusterCenters()] for k in counts}
+    means = rows.agg(*[F.avg(nearest_centre("f", c)["d"]).alias(f"k{k}") for k, c in centres.items()]).first()
+    return spark.createDataFrame([(k, means[f"k{k}"], c) for k, c in centres.items()],
+                                 "k int, mean_distance double, centres array<array<double>>")
+
+
 def kmeans_normalized(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     """k-means (k = 8) on unit-normalised vectors; size and centre per cluster."""
     df = FE.normalize_rows(_labelled(spark, data_dir))

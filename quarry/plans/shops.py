@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import name_tokens, split_tokens
+from quarry.operators import classify as C
 from quarry.operators.graph import connected_components
 from quarry.operators.order import running_total
+from quarry.operators.similar import most_similar
 from quarry.session import fresh_path
 from quarry.sources.tables import load
 from quarry.sources.writers import write_report, write_text
@@ -185,6 +187,68 @@ def write_deletion_commands(spark: SparkSession, data_dir: str, output: str | No
     return result
 
 
+AUDIT_DUPLICATE_VERDICTS_SQL = """WITH v AS (SELECT _id, res, s1.id AS a, s2.id AS b,
+    CASE WHEN name = s1.name || '<br>' || s2.name THEN 'stored'
+         WHEN name = s2.name || '<br>' || s1.name THEN 'swapped' ELSE 'unclear' END AS shown
+  FROM shop_pairs WHERE res IN ('1YES', '2YES')),
+k AS (SELECT *, CASE WHEN shown = 'unclear' THEN NULL WHEN (res = '1YES') = (shown = 'stored') THEN a ELSE b END AS keep_id,
+             CASE WHEN shown = 'unclear' THEN NULL WHEN (res = '1YES') = (shown = 'stored') THEN b ELSE a END AS delete_id FROM v),
+f AS (SELECT *, NOT EXISTS (SELECT 1 FROM shops WHERE shops._id = k.keep_id) AS keep_missing,
+             EXISTS (SELECT 1 FROM k d WHERE d.delete_id = k.keep_id) AS keep_deleted FROM k)
+SELECT _id, res, shown, keep_id, delete_id, keep_missing, keep_deleted,
+       delete_id IS NOT NULL AND NOT keep_missing AND NOT keep_deleted AS safe FROM f"""
+
+
+def audit_verdicts(pairs: DataFrame, shops: DataFrame) -> DataFrame:
+    """For each confirmed duplicate, which shop was really meant and whether deleting the other is safe.
+
+    Reviewers saw both names in one text, not always in the stored order. A
+    verdict is safe when that order is clear and the shop to keep exists and
+    is not deleted by another verdict.
+    """
+    both = lambda x, y: F.concat(f"{x}.name", F.lit("<br>"), f"{y}.name")
+    shown = (F.when(F.col("name") == both("s1", "s2"), "stored").when(F.col("name") == both("s2", "s1"), "swapped")
+             .otherwise("unclear"))
+    first = (F.col("res") == "1YES") == (F.col("shown") == "stored")
+    clear = F.col("shown") != "unclear"
+    meant = (pairs.where(F.col("res").isin("1YES", "2YES")).withColumn("shown", shown).select(
+        "_id", "res", "shown", F.when(clear, F.when(first, F.col("s1.id")).otherwise(F.col("s2.id"))).alias("keep_id"),
+        F.when(clear, F.when(first, F.col("s2.id")).otherwise(F.col("s1.id"))).alias("delete_id")))
+    known = shops.select(F.col("_id").alias("keep_id"), F.lit(True).alias("exists")).distinct()
+    deleted = meant.select(F.col("delete_id").alias("keep_id"), F.lit(True).alias("gone")).distinct()
+    return (meant.join(known, "keep_id", "left").join(deleted, "keep_id", "left")
+            .select("_id", "res", "shown", "keep_id", "delete_id", F.col("exists").isNull().alias("keep_missing"),
+                    F.col("gone").isNotNull().alias("keep_deleted"))
+            .withColumn("safe", F.col("delete_id").isNotNull() & ~F.col("keep_missing") & ~F.col("keep_deleted")))
+
+
+def audit_duplicate_verdicts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Check every reviewer verdict before shops are deleted; unsafe ones are also stored apart."""
+    path = output or fresh_path(spark, "duplicate_verdicts")
+    audit_verdicts(_pairs(spark, data_dir, "_id", "name", "s1", "s2", "res"), _shops(spark, data_dir, "_id")).write.parquet(path)
+    audited = spark.read.parquet(path)
+    audited.where("NOT safe").write.parquet(path + "_unsafe")
+    return audited
+
+
+FIND_DUPLICATE_CANDIDATES_SQL = """WITH c AS (SELECT _id, city, translate(replace(name, ' ', ''),
+      'ABCDEFGHIJKLMNOPQRSTUVWXYZ()（）', 'abcdefghijklmnopqrstuvwxyz') AS n FROM shops),
+p AS (SELECT _id, city, list_distinct(list_transform(range(1, length(n)), lambda i: substr(n, i, 2))) AS pieces
+      FROM c WHERE length(n) > 1),
+m AS (SELECT a._id, b._id AS match_id, len(list_intersect(a.pieces, b.pieces)) AS common, len(a.pieces) + len(b.pieces) AS total
+      FROM p a JOIN p b ON a.city = b.city AND a._id <> b._id),
+r AS (SELECT _id, match_id, common / (total - common) AS similarity FROM m WHERE common / (total - common) >= 0.5)
+SELECT _id, match_id, similarity FROM r
+QUALIFY row_number() OVER (PARTITION BY _id ORDER BY similarity DESC, match_id) = 1"""
+
+
+def find_duplicate_candidates(spark: SparkSession, data_dir: str, cutoff: float = 0.5) -> DataFrame:
+    """For every shop, the other shop of its city with the most similar name, if similar enough."""
+    name = F.regexp_replace(F.translate("name", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), "[ ()（）]", "")
+    return most_similar(_shops(spark, data_dir, "_id", "city", "name").select(F.col("_id").alias("id"), "city", name.alias("name")),
+                        cutoff).select(F.col("id").alias("_id"), "match_id", "similarity")
+
+
 def duplicate_shop_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected groups of shops linked by confirmed verdicts, named by the smallest id."""
     edges = (_pairs(spark, data_dir, "s1", "s2", "res").where(F.col("res").isin("1YES", "2YES"))
@@ -311,6 +375,27 @@ def impute_by_rules(shops: DataFrame, rules: DataFrame, exclude=EXCLUDED_TYPES)
     return out.withColumn("command", F.format_string(IMPUTE_COMMAND, "_id", "t_new", "type"))
 
 
+SUGGEST_CATEGORY_CODES_SQL = """WITH s AS (SELECT type, t, count(*) AS support,
+             sum(count(*)) OVER (PARTITION BY type) AS labelled FROM shops
+    WHERE t IS NOT NULL AND type IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY type ORDER BY support DESC, t) AS rank FROM s WHERE support > 100)
+SELECT x._id, CAST(rank AS INTEGER) AS rank, x.type, r.t AS code, support, support / labelled AS share
+FROM shops x JOIN r ON r.type = x.type
+WHERE x.t IS NULL AND x.type NOT IN ('生活服务;生活服务场所;生活服务场所', '生活服务;洗浴推拿场所;洗浴推拿场所', '生活服务;洗衣店;洗衣店')"""
+
+
+def suggest_category_codes(spark: SparkSession, data_dir: str, min_support: int = 100) -> DataFrame:
+    """For every shop without a code, all codes that well-supported rules allow, for a person to choose from."""
+    shops = _shops(spark, data_dir, "_id", "type", "t")
+    labelled = (shops.where(F.col("t").isNotNull() & F.col("type").isNotNull())
+                .groupBy("type").agg(F.count(F.lit(1)).alias("labelled")))
+    best = Window.partitionBy("type").orderBy(F.col("support").desc(), "t")
+    rules = (category_rules(shops, min_support).withColumn("rank", F.row_number().over(best)).join(labelled, "type")
+             .select("type", "rank", F.col("t").alias("code"), "support", (F.col("support") / F.col("labelled")).alias("share")))
+    todo = shops.where(F.col("t").isNull() & ~F.col("type").isin(*EXCLUDED_TYPES)).select("_id", "type")
+    return todo.join(rules, "type").select("_id", "rank", "type", "code", "support", "share")
+
+
 def impute_by_rules_sql(min_support: int = 100) -> str:
     """The rule imputation as SQL, for a given support threshold."""
     return IMPUTE_BY_RULES_SQL.replace("> 100)", f"> {int(min_support)})")
@@ -446,3 +531,37 @@ def find_labelable_shops(spark: SparkSession, data_dir: str) -> DataFrame:
     model = RandomForestClassifier(labelCol="has_code", featuresCol="features", numTrees=7, seed=SEED).fit(data)
     scored = model.transform(data.where(F.col("t").isNull()))
     return scored.where(F.col("prediction") == 1.0).select("_id", "type")
+
+
+CROSS_VALIDATE_BAYES_SQL = """WITH r AS (SELECT CAST(1 + _id % 10 AS INTEGER) AS fold, t, coalesce('=' || type, 'null') AS a,
+    coalesce('=' || city, 'null') AS b, coalesce('=' || has_menu, 'null') AS c FROM shops WHERE t IS NOT NULL),
+k AS (SELECT DISTINCT fold FROM r),
+x AS (SELECT k.fold, t, a, b, c FROM r JOIN k ON k.fold <> r.fold),
+n AS (SELECT fold, t, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY fold) AS prior,
+             count(DISTINCT a) AS sa, count(DISTINCT b) AS sb, count(DISTINCT c) AS sc FROM x GROUP BY 1, 2),
+m AS (SELECT fold, count(DISTINCT a) AS ma, count(DISTINCT b) AS mb, count(DISTINCT c) AS mc FROM x GROUP BY 1),
+va AS (SELECT fold, t, a, count(*) AS v FROM x GROUP BY 1, 2, 3),
+vb AS (SELECT fold, t, b, count(*) AS v FROM x GROUP BY 1, 2, 3),
+vc AS (SELECT fold, t, c, count(*) AS v FROM x GROUP BY 1, 2, 3),
+q AS (SELECT fold, a, b, c FROM r GROUP BY 1, 2, 3, 4),
+s AS (SELECT q.*, n.t,
+        CASE WHEN va.v > 0 AND vb.v > 0 AND vc.v > 0
+             THEN prior * ((va.v + 1) / (n + sa)) * ((vb.v + 1) / (n + sb)) * ((vc.v + 1) / (n + sc)) ELSE 0.0 END AS seen,
+        prior * ((coalesce(va.v, 0) + 1) / (n + ma)) * ((coalesce(vb.v, 0) + 1) / (n + mb))
+              * ((coalesce(vc.v, 0) + 1) / (n + mc)) AS laplace
+      FROM q JOIN n USING (fold) JOIN m USING (fold)
+      LEFT JOIN va ON va.fold = q.fold AND va.t = n.t AND va.a = q.a
+      LEFT JOIN vb ON vb.fold = q.fold AND vb.t = n.t AND vb.b = q.b
+      LEFT JOIN vc ON vc.fold = q.fold AND vc.t = n.t AND vc.c = q.c),
+l AS (UNPIVOT s ON seen, laplace INTO NAME smoothing VALUE score),
+w AS (SELECT * FROM l QUALIFY row_number() OVER (PARTITION BY smoothing, fold, a, b, c
+      ORDER BY CASE WHEN score = 0 THEN 0 ELSE round(score / pow(10, floor(log10(score)) - 11)) * pow(10, floor(log10(score)) - 11) END DESC, t) = 1)
+SELECT smoothing, fold, count(*) AS n_test, CAST(sum(CASE WHEN w.t = r.t THEN 0 ELSE 1 END) AS BIGINT) AS n_wrong,
+       sum(CASE WHEN w.t = r.t THEN 0 ELSE 1 END) / count(*) AS error
+FROM r JOIN w USING (fold, a, b, c) GROUP BY 1, 2"""
+
+
+def cross_validate_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tenfold test of naive Bayes for category codes: does it help to smooth values unseen with a class, too?"""
+    shops = _shops(spark, data_dir, "_id", "t", "type", "city", "has_menu").where("t IS NOT NULL")
+    return C.cross_validate_bayes(shops, ["type", "city", "has_menu"], "t", F.pmod("_id", F.lit(10)) + 1)

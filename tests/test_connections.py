@@ -288,3 +288,14 @@ def test_bayes_holdout_against_plain_loops(spark):
     got = bayes_holdout(df, ["f", "g"], "t", df["id"] % 10 == 9).collect()
     assert {(r["actual"], r["predicted"]): r["count"] for r in got} == want
     assert {r["error"] for r in got} == {wrong}
+
+
+def test_cluster_counts(spark, sf0001):
+    columns = ", ".join(conn.NUMERIC)
+    rows = duckdb_result(f"SELECT {columns} FROM connections", sf0001).to_numpy(float)
+    found = {r["k"]: r for r in conn.choose_cluster_count(spark, sf0001).collect()}
+    assert set(found) == {2, 3, 4, 8}
+    for k, r in found.items():
+        distance = np.sqrt(((rows[:, None, :] - np.array(r["centres"])[None]) ** 2).sum(2)).min(1)
+        assert len(r["centres"]) == k and math.isclose(distance.mean(), r["mean_distance"], rel_tol=1e-9)
+        assert (distance ** 2).mean() <= ((rows - rows.mean(0)) ** 2).sum(1).mean()

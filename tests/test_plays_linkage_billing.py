@@ -20,6 +20,7 @@ SQL_CASES = [
     (linkage.linkage_class_contrast, linkage.LINKAGE_CLASS_CONTRAST_SQL),
     (linkage.link_person_records, linkage.LINK_PERSON_RECORDS_SQL),
     (billing.bill_accounts, billing.BILL_ACCOUNTS_SQL),
+    (billing.compare_tariffs, billing.COMPARE_TARIFFS_SQL),
     (billing.allocate_tiers, billing.ALLOCATE_TIERS_SQL),
     (billing.itemized_charges, billing.ITEMIZED_CHARGES_SQL),
 ]

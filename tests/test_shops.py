@@ -15,6 +15,10 @@ SQL_CASES = [
     (shops.shop_value_counts, shops.SHOP_VALUE_COUNTS_SQL),
     (shops.type_category_cardinality, shops.TYPE_CATEGORY_CARDINALITY_SQL),
     (shops.impute_categories_by_rules, shops.IMPUTE_BY_RULES_SQL),
+    (shops.suggest_category_codes, shops.SUGGEST_CATEGORY_CODES_SQL),
+    (shops.audit_duplicate_verdicts, shops.AUDIT_DUPLICATE_VERDICTS_SQL),
+    (shops.find_duplicate_candidates, shops.FIND_DUPLICATE_CANDIDATES_SQL),
+    (shops.cross_validate_bayes, shops.CROSS_VALIDATE_BAYES_SQL),
 ]
 
 
@@ -30,6 +34,24 @@ def test_rules_with_low_threshold(spark, sf001):
     assert_same(got, shops.impute_by_rules_sql(10), sf001)
 
 
+def test_suggestions_with_low_threshold(spark, sf001):
+    got = shops.suggest_category_codes(spark, sf001, min_support=0)
+    assert got.where("rank > 1").count() > 0
+    assert_same(got, shops.SUGGEST_CATEGORY_CODES_SQL.replace("> 100", "> 0"), sf001)
+
+
+def test_verdicts_that_would_delete_a_kept_shop(spark):
+    # Made-up verdicts: shown as stored, the other way round, unclear, and one that keeps a deleted shop.
+    pair = lambda i, name, a, b, res: (i, name, (a, f"n{a}"), (b, f"n{b}"), res)
+    rows = [pair("1-2", "n1<br>n2", 1, 2, "1YES"), pair("3-4", "n4<br>n3", 3, 4, "1YES"), pair("5-6", "n5", 5, 6, "2YES"),
+            pair("2-7", "n2<br>n7", 2, 7, "1YES"), pair("8-9", "n8<br>n9", 8, 9, "2YES"), pair("1-3", None, 1, 3, "NO")]
+    pairs = spark.createDataFrame(rows, "_id string, name string, s1 struct<id:long,name:string>, s2 struct<id:long,name:string>, res string")
+    known = spark.createDataFrame([(i,) for i in range(1, 9)], "_id long")
+    got = {r["_id"]: (r["shown"], r["keep_id"], r["delete_id"], r["safe"]) for r in shops.audit_verdicts(pairs, known).collect()}
+    assert got == {"1-2": ("stored", 1, 2, True), "3-4": ("swapped", 4, 3, True), "5-6": ("unclear", None, None, False),
+                   "2-7": ("stored", 2, 7, False), "8-9": ("stored", 9, 8, False)}
+
+
 def _murmur3_32(data: bytes, seed: int = 42) -> int:
     c1, c2 = 0xCC9E2D51, 0x1B873593
     h = seed & 0xFFFFFFFF
