@@ -12,7 +12,6 @@ that sorts first.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,7 +27,6 @@ GRAMS = (1, 2, 3)
 #: The model is languages x 2^BUCKET_BITS numbers of 4 bytes; this bounds it to 128 MB.
 MAX_LANGUAGES = 1000
 _SLICE = 1 << 20
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def gram_buckets(text: str) -> Iterator[np.ndarray]:
@@ -59,7 +57,7 @@ class LanguageModel:
         return self.prior + counts[seen] @ self.log_prob[seen]
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not self.languages or not text or not _LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         scores = self.scores(text)
         best = int(scores.argmax())

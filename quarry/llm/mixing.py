@@ -88,7 +88,9 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[tuple, f
         plan, ", ".join([f"_{i} string" for i in range(len(names))] + ["_full long", "_rest long"]))
 
     same = F.expr(" AND ".join(f"mix.`{n}` <=> _{i}" for i, n in enumerate(names)))
-    order = F.xxhash64(F.lit(seed), F.col("_full"), "row")
+    # Maps have no hash; the other columns decide.
+    hashed = F.struct(*[F.col(f"row.`{c}`") for c, kind in docs.dtypes if "map<" not in kind and "variant" not in kind])
+    order = F.xxhash64(F.lit(seed), F.col("_full"), hashed)
     read = (keyed.join(F.broadcast(leaves), same).withColumn("_order", order)
             .withColumn("_range", F.shiftrightunsigned("_order", 64 - RANGES_BITS)))
     keys = [f"_{i}" for i in range(len(names))]

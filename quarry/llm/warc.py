@@ -7,11 +7,13 @@ that a lost task left behind are never read.
 
 The reader goes through an archive once. It decompresses piece by piece, takes
 the header up to the blank line, then exactly the announced number of bytes, and
-verifies the digests. As every record is a gzip member, it goes on at the next
-member after a damaged record, and reports the damage in ``problem``.
+verifies those digests that a record has. As every record is a gzip member, it goes
+on at the next member after a damaged record, and reports the damage in ``problem``.
+Where the damage hides the end of a member, it looks for the next gzip header.
 
-Defined results: a null payload counts as empty; a record without address names
-itself as its target; an empty table gives no archive.
+Defined results: a null payload counts as empty; a page without address names
+itself as its target; an empty table gives no archive. Records of other writers may
+lack digests and addresses; what is not in HTTP form is payload as a whole.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ ID_PREFIX = "urn:x-record:"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 ARCHIVE_BYTES = 128 << 20
 _CHUNK = 1 << 18
+_MEMBER_START = b"\x1f\x8b\x08"
 
 RECORD = ("record_id string, record_type string, target_uri string, refers_to string, payload binary, "
           "payload_bytes long, payload_digest string, problem string")
@@ -68,19 +71,32 @@ def record_bytes(record_id: int, url: str | None, payload: bytes, refers_to: str
 
 
 def _members(stream: BinaryIO) -> Iterator[Iterator[bytes]]:
-    """The gzip members of ``stream``, each as its decompressed pieces."""
+    """The gzip members of ``stream``, each as its decompressed pieces.
+
+    Pieces of a damaged member end in an error; the next member follows all the same.
+    """
     waiting = stream.read(_CHUNK)
 
     def pieces() -> Iterator[bytes]:
         nonlocal waiting
-        unpacker = zlib.decompressobj(31)
-        while not unpacker.eof:
-            if not waiting and not (waiting := stream.read(_CHUNK)):
-                raise EOFError("archive ends within a record")
-            piece = unpacker.decompress(waiting, _CHUNK)
-            waiting = unpacker.unconsumed_tail or unpacker.unused_data
-            if piece:
-                yield piece
+        unpacker, taken = zlib.decompressobj(31), []
+        try:
+            while not unpacker.eof:
+                if not waiting and not (waiting := stream.read(_CHUNK)):
+                    raise EOFError("archive ends within a record")
+                piece = unpacker.decompress(waiting, _CHUNK)
+                left = unpacker.unconsumed_tail or unpacker.unused_data
+                taken.append(waiting[:len(waiting) - len(left)])
+                waiting = left
+                if piece:
+                    yield piece
+        except (EOFError, zlib.error):
+            # What was read for this member may hold the start of the next ones.
+            waiting, skip = b"".join(taken) + waiting, 1
+            while (at := waiting.find(_MEMBER_START, skip)) < 0 and (more := stream.read(_CHUNK)):
+                waiting, skip = waiting[-2:] + more, 0
+            waiting = waiting[at:] if at >= 0 else b""
+            raise
 
     while waiting or (waiting := stream.read(_CHUNK)):
         yield pieces()
@@ -107,35 +123,44 @@ def _read_record(pieces: Iterator[bytes]) -> dict:
         data += piece
     if bytes(data[size:]) != b"\r\n\r\n" or next(pieces, None) is not None:
         raise ValueError("content length does not fit the record")
-    http, _, payload = bytes(data[:size]).partition(b"\r\n\r\n")
-    revisit = fields["warc-type"] == "revisit"
-    problem = None
-    if _digest(bytes(data[:size])) != fields["warc-block-digest"]:
+    block = bytes(data[:size])
+    http, _, payload = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
+    kind = fields.get("warc-type", "")
+    revisit, problem = kind == "revisit", None
+    announced = fields.get("warc-payload-digest", "")
+    if _differs(block, fields.get("warc-block-digest", "")):
         problem = "block digest differs"
-    elif not revisit and _digest(payload) != fields["warc-payload-digest"]:
+    elif not revisit and _differs(payload, announced):
         problem = "payload digest differs"
     name = lambda key: fields[key].strip("<>").removeprefix(ID_PREFIX) if key in fields else None
+    length = _headers(http).get("content-length") if revisit else len(payload)
+    sha1 = announced.removeprefix("sha1:") if revisit and announced.startswith("sha1:") else None
     return {
-        "record_id": name("warc-record-id"), "record_type": fields["warc-type"],
-        "target_uri": fields["warc-target-uri"], "refers_to": name("warc-refers-to"),
-        "payload": None if revisit else payload,
-        "payload_bytes": int(_headers(http)["content-length"]) if revisit else len(payload),
-        "payload_digest": base64.b32decode(fields["warc-payload-digest"][5:]).hex(), "problem": problem,
+        "record_id": name("warc-record-id"), "record_type": kind, "target_uri": fields.get("warc-target-uri"),
+        "refers_to": name("warc-refers-to"), "payload": None if revisit else payload,
+        "payload_bytes": None if length is None else int(length),
+        "payload_digest": (base64.b32decode(sha1).hex() if sha1 else None) if revisit else hashlib.sha1(payload).hexdigest(),
+        "problem": problem,
     }
 
 
+def _differs(data: bytes, digest: str) -> bool:
+    """Whether ``data`` has another SHA-1 than announced; other kinds of digests are not checked."""
+    return digest.startswith("sha1:") and _digest(data) != digest
+
+
 def read_records(stream: BinaryIO) -> Iterator[dict]:
     """All records of an archive, in order, holding one at a time."""
     for pieces in _members(stream):
         try:
-            record = _read_record(pieces)
-        except (ValueError, KeyError) as error:
-            record = {"problem": str(error)}
-            for _ in pieces:  # to the end of the member
-                pass
+            try:
+                record = _read_record(pieces)
+            except ValueError as error:
+                record = {"problem": str(error)}
+                for _ in pieces:  # to the end of the member
+                    pass
         except (EOFError, zlib.error) as error:
-            yield {"problem": str(error)}
-            return
+            record = {"problem": str(error)}
         yield record
 
 
