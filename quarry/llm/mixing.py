@@ -9,7 +9,7 @@ in a seeded order, anew in each epoch, and stops when its budget is used up.
 
 The order is never built for a whole leaf: documents fall into 4,096 ranges of a
 seeded hash, whose token sums tell in which range the budget ends, and only
-that range is sorted.
+the hashes and token counts of that range are sorted; texts never are.
 
 Defined results: nulls in a level form a node of their own; a null text counts
 as empty; a document has one token at least; of identical rows any may be last
@@ -100,13 +100,23 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[tuple, f
             .groupBy(*keys).agg(F.min(F.struct("_range", (F.col("upto") - F.col("n")).alias("before"))).alias("end"))
             .select(*[F.col(k).alias(f"e{k}") for k in keys], F.col("end._range").alias("_end"),
                     F.col("end.before").alias("_before")))
+    same_leaf = F.expr(" AND ".join(f"{k} <=> e{k}" for k in keys))
+    # Where in that range the budget ends: at the hash ``cut``, of whose equal rows ``fit`` are still read.
+    in_order = Window.partitionBy(*[f"e{k}" for k in keys]).orderBy("_order")
+    cuts = (read.join(F.broadcast(ends), same_leaf).where("_range = _end")
+            .groupBy(*[f"e{k}" for k in keys], "_rest", "_end", "_before", "_order")
+            .agg(F.sum("mix.tokens").alias("n"), F.max("mix.tokens").alias("each"))
+            .withColumn("upto", F.col("_before") + F.sum("n").over(in_order)).where("upto > _rest")
+            .groupBy(*[f"e{k}" for k in keys], "_end")
+            .agg(F.min(F.struct(F.col("_order").alias("cut"), F.expr("(_rest - upto + n) div each").alias("fit"))).alias("_last_in")))
     # One row per leaf, as in the plan above.
-    placed = read.join(F.broadcast(ends), F.expr(" AND ".join(f"{k} <=> e{k}" for k in keys)), "left")
-    whole = (placed.withColumn("_last", F.col("_full") + F.coalesce(F.col("_range") < F.col("_end"), F.lit(False)).cast("int"))
+    placed = read.join(F.broadcast(cuts), same_leaf, "left")
+    before = F.expr("coalesce(_range < _end OR (_range = _end AND _order < _last_in.cut), false)")
+    whole = (placed.withColumn("_last", F.col("_full") + before.cast("int"))
              .where("_last > 0").withColumn("_epoch", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_last")))))
-    in_order = Window.partitionBy(*keys).orderBy("_order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    partly = (placed.where("_range = _end").withColumn("_upto", F.col("_before") + F.sum("mix.tokens").over(in_order))
-              .where("_upto <= _rest").withColumn("_epoch", F.col("_full") + 1))
+    equal = Window.partitionBy(*keys).orderBy("_order")
+    partly = (placed.where("_order = _last_in.cut AND _last_in.fit > 0").withColumn("_nth", F.row_number().over(equal))
+              .where("_nth <= _last_in.fit").withColumn("_epoch", F.col("_full") + 1))
     return (whole.select("row", "mix", "_epoch").unionByName(partly.select("row", "mix", "_epoch"))
             .select(*[f"row.`{c}`" for c in docs.columns if c != "mix"],
                     F.col("mix").withField("epoch", F.col("_epoch")).alias("mix")))
