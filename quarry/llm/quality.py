@@ -78,6 +78,10 @@ def text_counts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame([count_text(t) for t in texts], columns=COUNTS, dtype="int64")
 
 
+# Else Spark would count once for a filter on the counts and once more for their values.
+text_counts = text_counts.asNondeterministic()
+
+
 def base_failed(counts: str, min_words: int, max_repeated_percent: int):
     """Too short, or mostly repeated phrases."""
     words = F.col(f"{counts}.n_words")
