@@ -23,8 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import SPACE, as_rows, one_row_each, small_batches
-
+from quarry.llm.tables import SPACE, drop_marked, small_batches, stored
 
 _OWNER = pa.schema([("text_sha256", pa.string()), ("keep_id", pa.int64()),
                     ("ties", pa.int64()), ("group_size", pa.int64())])
@@ -150,7 +149,9 @@ def group_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row per distinct text, that with the smallest id."""
-    rows = as_rows(docs, id=F.col(id_col), text_sha256=F.sha2(normalised(text_col), 256))
-    first = (rows.join(text_owners(docs, id_col, text_col), "text_sha256")
-             .where(F.col("id").eqNullSafe(F.col("keep_id"))))
-    return one_row_each(first, "text_sha256", F.col("ties") > 1).select("row.*")
+    content = F.sha2(normalised(text_col), 256)
+    copied = text_owners(docs, id_col, text_col).where("group_size > 1").withColumnRenamed("text_sha256", "content")
+    marked = (docs.select(F.col(id_col).cast("long").alias("id"), content.alias("content")).join(copied, "content")
+              .select("id", "content", F.expr("id <=> keep_id").alias("tied"), "ties")
+              .where("NOT tied OR ties > 1").select("id", "content", "tied").distinct())
+    return drop_marked(docs, id_col, content, stored(marked, "copies-to-drop"))

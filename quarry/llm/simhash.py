@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import as_rows, one_row_each, small_batches, stored
+from quarry.llm.tables import drop_marked, small_batches, stored
 from quarry.operators.graph import connected_components
 
 HASH_SEED = 42
@@ -62,7 +62,7 @@ def _fingerprints(shingle_words: int):
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
-    return of
+    return of.asNondeterministic()  # else a join on fingerprints would compute them twice
 
 
 def _blocks() -> list[int]:
@@ -176,14 +176,19 @@ def group_near_copies(docs: DataFrame, shingle_words: int, max_bits: int,
 
 def drop_near_copies(docs: DataFrame, shingle_words: int, max_bits: int,
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row per group of near copies, that with the smallest id."""
+    """``docs`` with one row per group of near copies, that with the smallest id.
+
+    Rows are told apart by id and a hash of their text, as ids may repeat.
+    """
     small_batches(docs)
-    prints = stored(docs.select(F.col(id_col).cast("long").alias("id"),
+    content = F.xxhash64(text_col)
+    prints = stored(docs.select(F.col(id_col).cast("long").alias("id"), content.alias("content"),
                                 _fingerprints(shingle_words)(text_col).alias("fingerprint")), "simhash")
-    groups = stored(_groups(prints, max_bits), "near-copies")
-    ties = (prints.join(groups, "fingerprint").where(F.col("id").eqNullSafe(F.col("component_id")))
-            .groupBy("root").agg(F.count(F.lit(1)).alias("ties")))
-    rows = as_rows(docs, id=F.col(id_col).cast("long"), fingerprint=_fingerprints(shingle_words)(text_col))
-    first = (rows.join(groups.join(ties, "root"), "fingerprint")
-             .where(F.col("id").eqNullSafe(F.col("component_id"))))
-    return one_row_each(first, "root", F.col("ties") > 1).select("row.*")
+    roots = stored(_groups(prints, max_bits).select("fingerprint", "root"), "near-copies")
+    texts = prints.groupBy("id", "content", "fingerprint").agg(F.count(F.lit(1)).alias("n")).join(roots, "fingerprint")
+    first = (texts.groupBy("root").agg(F.sum("n").alias("rows"),
+                                       F.min(F.struct(F.isnull("id").alias("no_id"), "id", "content")).alias("first"))
+             .where("rows > 1"))
+    marked = (texts.join(first, "root")
+              .withColumn("tied", F.expr("id <=> first.id AND content = first.content")).where("NOT tied OR n > 1"))
+    return drop_marked(docs, id_col, content, stored(marked.select("id", "content", "tied"), "near-copies-to-drop"))

@@ -38,10 +38,20 @@ def as_rows(docs: DataFrame, **needed: Column) -> DataFrame:
                        *[column.alias(name) for name, column in needed.items()])
 
 
-def one_row_each(rows: DataFrame, group: str, tied: Column) -> DataFrame:
-    """``rows`` with one row per ``group``; only groups marked ``tied`` have more.
+def drop_marked(docs: DataFrame, id_col: str, content: Column, marked: DataFrame) -> DataFrame:
+    """``docs`` without the rows named in ``marked``, a stored table (id, content, tied).
 
-    The others pass without a further shuffle.
+    Of the rows that a ``tied`` entry names, one stays. Spark broadcasts a small table of
+    marks, so that texts are shuffled only when many rows have to go.
     """
-    return (rows.where(~tied)
-            .unionByName(rows.where(tied).dropDuplicates([group])))
+    rows = as_rows(docs, id=F.col(id_col).cast("long"), content=content)
+
+    def named(marks: DataFrame) -> tuple[DataFrame, Column]:
+        marks = marks.select(F.col("id").alias("of_id"), F.col("content").alias("of_content"))
+        return marks, F.expr("id <=> of_id AND content = of_content")
+
+    kept = rows.join(*named(marked), "left_anti").select("row.*")
+    tied = marked.where("tied")
+    if tied.isEmpty():
+        return kept
+    return kept.unionByName(rows.join(*named(tied), "left_semi").dropDuplicates(["id", "content"]).select("row.*"))
