@@ -7,9 +7,13 @@ who is who, but not who they are:
 
 * given names become given names of the same script and gender;
 * surnames keep their script, capitals, vowel pattern and gendered ending;
-* numbers keep their length and punctuation, and card numbers stay valid or invalid;
+* numbers keep their punctuation and, while numbers of their length are free, their length;
+  card numbers stay valid or invalid;
 * mail addresses move to reserved example domains.
 
+A name is found beside another name or a title. Where it stands alone elsewhere in the
+same text, it gets the same surrogate; a word that is spelt like it does too.
+
 Surrogates are checked against each other and against all real entities; those
 that collide are drawn again until every entity has one of its own. Everything
 runs in Spark's own expressions.
@@ -44,6 +48,8 @@ ALPHABETS = ["0123456789", *_SMALL, *["".join(dict.fromkeys(c.upper() for c in x
 OTHER_SMALL, OTHER_CAPITALS = ALPHABETS[2], ALPHABETS[2].upper()
 #: A surrogate that is taken gets a letter more after every so many attempts.
 ATTEMPTS_A_LETTER = 2
+#: A number gets a digit more after every so many, as its length is part of its form.
+ATTEMPTS_A_DIGIT = 6
 #: Endings of surnames that tell the gender.
 GENDERED = r"(ова|ева|ина|ская|ов|ев|ин|ский)$"
 
@@ -64,6 +70,10 @@ PERSONAL = (f"{KINDS['mail']}|(?=[0-9+(])(?:{KINDS['address']}|{KINDS['phone']}|
             rf"|(?=\p{{Lu}}\p{{Ll}})(?:{KINDS['given']}|{KINDS['surname']})")
 
 
+#: A word that may be a name standing alone.
+LONE = r"(?<![\p{L}\p{N}])\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?(?![\p{L}\p{N}])"
+
+
 def _kind(mention: Column) -> Column:
     return (F.when(mention.contains("@"), "mail")
             .when(mention.rlike(r"^\d+\.\d+\.\d+\.\d+$"), "address")
@@ -104,9 +114,10 @@ def _surrogate() -> Column:
                                       F.split_part(host, F.lit("."), F.lit(1)))),
                     F.lit(".example."), F.when(last == "", "com").otherwise(last))
     address = F.concat_ws(".", _drawn(0) % 223 + 1, _drawn(1) % 256, _drawn(2) % 256, _drawn(3) % 254 + 1)
-    phone = F.concat(F.left(canon, F.lit(1)), _swapped(F.substring(canon, F.lit(2), F.length(canon))))
+    zeros = F.repeat(F.lit("0"), F.floor(F.col("attempt") / ATTEMPTS_A_DIGIT).cast("int"))
+    phone = F.concat(F.left(canon, F.lit(1)), _swapped(F.concat(F.substring(canon, F.lit(2), F.length(canon)), zeros)))
     # The last digit decides whether a card number is valid.
-    stem = _swapped(F.left(canon, F.length(canon) - 1))
+    stem = _swapped(F.concat(F.left(canon, F.length(canon) - 1), zeros))
     valid = lambda digits: F.call_function("luhn_check", digits)
     digits = F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: d.cast("string")),
                       lambda d: valid(F.concat(stem, d)) == valid(canon))
@@ -155,11 +166,22 @@ def assign_surrogates(entities: DataFrame, key: str, max_rounds: int = 50) -> Da
 
 
 def _poured(mention: Column, digits: Column) -> Column:
-    """``digits`` in the punctuation of ``mention``."""
+    """``digits`` in the punctuation of ``mention``; those beyond its length follow at the end."""
     def one(char: Column, at: Column) -> Column:
         place = F.length(F.regexp_replace(F.left(mention, at + 1), r"\D", ""))
         return F.when(char.rlike(r"\d"), F.substring(digits, place, F.lit(1))).otherwise(char)
-    return F.array_join(F.transform(F.split(mention, ""), one), "")
+    rest = F.substring(digits, F.length(F.regexp_replace(mention, r"\D", "")) + 1, F.length(digits))
+    return F.concat(F.array_join(F.transform(F.split(mention, ""), one), ""), rest)
+
+
+def _lone_names(part: Column) -> Column:
+    """Struct of ``part`` with the names of the map ``new`` replaced, and how many there were."""
+    def replaced(words: Column) -> Column:
+        text = F.array_join(F.transform(F.split(part, LONE, -1), lambda between, i: F.concat(
+            between, F.coalesce(F.col("new")[F.get(words, i)], F.get(words, i), F.lit("")))), "")
+        return F.struct(text.alias("text"), F.size(F.filter(words, lambda w: F.col("new")[w].isNotNull())).alias("n"))
+    # An array of one, so that the words are looked for once and not for each of them.
+    return F.get(F.transform(F.array(F.regexp_extract_all(part, F.lit(LONE), F.lit(0))), replaced), F.lit(0))
 
 
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
@@ -182,9 +204,12 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
                 .otherwise(F.col("surrogate")))
     by_text = (mentions.join(drawn, ["kind", "canon"], "left")
                .groupBy("text_key").agg(F.map_from_entries(F.collect_list(F.struct(mention, replaced))).alias("new")))
-    text = F.array_join(F.transform(F.split("text", PERSONAL, -1), lambda part, i: F.concat(
-        part, F.coalesce(F.col("new")[F.get("old", i)], F.lit("")))), "")
+    parts = F.transform(F.split("text", PERSONAL, -1), _lone_names)
+    text = F.array_join(F.transform("parts", lambda part, i: F.concat(
+        part["text"], F.coalesce(F.col("new")[F.get("old", i)], F.lit("")))), "")
+    count = F.size("old") + F.aggregate("parts", F.lit(0), lambda n, part: n + part["n"])
     others = [f"row.`{c}`" for c in docs.columns if c not in (text_col, "n_replaced")]
-    changed = marked.join(by_text, "text_key").select(*others, text.alias(text_col), F.size("old").alias("n_replaced"))
+    changed = (marked.join(by_text, "text_key").withColumn("parts", parts)
+               .select(*others, text.alias(text_col), count.alias("n_replaced")))
     same = as_rows(docs.where(~has)).select(*others, f"row.`{text_col}`", F.lit(0).alias("n_replaced"))
     return same.unionByName(changed)
