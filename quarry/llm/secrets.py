@@ -30,12 +30,13 @@ ASSIGNED = (r"(?i:pass(?:word|wd|phrase|wort|code)?|pwd|secret|token|key|credent
 _VALUE = (r"""(?:(?<=")[^"\r\n]{4,}+(?=")|(?<=')[^'\r\n]{4,}+(?=')"""
           r"""|(?![=:>])(?=[^\s"'`]{4})(?:[^\s"'`&.,;:)\]}>]"""
           r"""|(?![&,;][\w .-]{1,40}=)[&.,;:)\]}>]++(?=[^\s"'`]))++)""")
-#: The first two look-behinds are cheap and rule out most places. "=" belongs to a long run only as padding at its end.
-CANDIDATE = (rf"""(?:(?<=[=:> \t"'`])(?<![^=:> \t"'`][ \t"'`])(?<={ASSIGNED}){_VALUE}"""
-             r"""|(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?!["'`]?[A-Za-z0-9+/_=-]))?)""")
+#: The look-behinds before the names are cheap and rule out most places. "=" belongs to a long run only as padding at its end.
+CANDIDATE = (rf"""(?<![\w+/-])(?:(?<=[=:> \t"'`])(?<![^=:> \t"'`][ \t"'`])(?<={ASSIGNED}){_VALUE}"""
+             r"""|[\w+/-]{16,}+(?:={1,2}(?!["'`]?[\w+/=-]))?)""")
 #: Characters of text kept on either side of a candidate.
 NEAR = 60
-_IN_CONTEXT = (rf"(?={CANDIDATE})(?<=(\A[\s\S]{{0,{NEAR - 1}}}|[\s\S]{{{NEAR}}})){CANDIDATE}(?=([\s\S]{{0,{NEAR}}}))")
+#: As many candidates, of at least 4 characters each, fill ``NEAR`` characters.
+_NEIGHBOURS = NEAR // 4
 NUMBERS = ["log_length", "digit_share", "upper_share", "kind_changes", "vowel_changes", "covered"]
 
 
@@ -54,12 +55,20 @@ def find_candidates(docs: DataFrame, text_col: str = "text", path_col: str = "so
     """
     made = {text_col, path_col, "path", "ordinal", "candidate", "before", "after"}
     rest = [c for c in docs.columns if c not in made]
-    found = lambda group: F.regexp_extract_all(text_col, F.lit(_IN_CONTEXT), F.lit(group))
     cut = docs.where(F.col(text_col).rlike(CANDIDATE)).select(
         *rest, F.col(path_col).cast("string").alias("path"),
-        found(0).alias("_found"), found(1).alias("_before"), found(2).alias("_after"))
+        F.regexp_extract_all(text_col, F.lit(CANDIDATE), F.lit(0)).alias("_found"),
+        F.split(text_col, CANDIDATE).alias("_between"))
+    # Each candidate with the text up to it and from it on, as far as it can be near to another one.
+    cut = cut.select(
+        "*", F.transform("_found", lambda c, i: F.right(F.concat(F.get("_between", i), c), F.lit(NEAR))).alias("_up_to"),
+        F.transform("_found", lambda c, i: F.left(F.concat(c, F.get("_between", i + 1)), F.lit(NEAR))).alias("_from"))
+    earlier = lambda i: F.array_join(F.slice("_up_to", F.greatest(i - _NEIGHBOURS, F.lit(0)) + 1, F.least(i, F.lit(_NEIGHBOURS))), "")
+    later = lambda i: F.array_join(F.slice("_from", i + 2, F.lit(_NEIGHBOURS)), "")
     each = F.transform("_found", lambda c, i: F.struct(
-        i.alias("ordinal"), c.alias("candidate"), F.get("_before", i).alias("before"), F.get("_after", i).alias("after")))
+        i.alias("ordinal"), c.alias("candidate"),
+        F.right(F.concat(earlier(i), F.get("_between", i)), F.lit(NEAR)).alias("before"),
+        F.left(F.concat(F.get("_between", i + 1), later(i)), F.lit(NEAR)).alias("after")))
     return cut.select(*rest, "path", F.inline(each))
 
 
@@ -87,6 +96,20 @@ def with_features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
                           F.array(F.concat(F.lit("path "), F.coalesce("path", F.lit("")))))})
 
 
+def _first_by_hash(findings: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` findings, those with the smallest hashes; ties by the candidate.
+
+    A count per range of hashes tells which ranges hold them, so that only little more than ``size`` rows are sorted.
+    """
+    key = F.xxhash64("candidate", "before", "after")
+    found, last = 0, 0
+    for last, rows in sorted(findings.groupBy(F.shiftright(key, 52)).count().collect()):
+        found += rows
+        if found >= size:
+            break
+    return findings.where(F.shiftright(key, 52) <= last).orderBy(key, "candidate").limit(size)
+
+
 def fit_filter(labelled: DataFrame, dictionary: list[str], max_rows: int = 20_000, trees: int = 30) -> PipelineModel:
     """Train on findings with a column ``is_secret`` (0 or 1); at most ``max_rows`` of them.
 
@@ -94,7 +117,7 @@ def fit_filter(labelled: DataFrame, dictionary: list[str], max_rows: int = 20_00
     """
     work_dir(labelled.sparkSession)
     known = labelled.where("is_secret IS NOT NULL")
-    bounded = known.orderBy(F.xxhash64("candidate", "before", "after"), "candidate").limit(max_rows).checkpoint()
+    bounded = _first_by_hash(known, max_rows).checkpoint()
     stages = [HashingTF(inputCol="words", outputCol="_words", numFeatures=128, binary=True),
               VectorAssembler(inputCols=[*NUMBERS, "_words"], outputCol="_features"),
               RandomForestClassifier(featuresCol="_features", labelCol="is_secret", numTrees=trees, maxDepth=8,
@@ -109,9 +132,12 @@ def score_findings(findings: DataFrame, model: PipelineModel, dictionary: list[s
 
 
 def scan(docs: DataFrame, labelled: DataFrame, least_probability: float = 0.5,
-         text_col: str = "text", path_col: str = "source") -> DataFrame:
-    """The findings in ``docs`` that the forest takes for secrets."""
+         text_col: str = "text", path_col: str = "source", findings: DataFrame | None = None) -> DataFrame:
+    """The findings in ``docs`` that the forest takes for secrets.
+
+    ``findings`` are the candidates of ``docs`` where the caller has them already, as for labelling.
+    """
     dictionary = frequent_words(docs, text_col)
     model = fit_filter(labelled, dictionary)
-    return score_findings(find_candidates(docs, text_col, path_col), model, dictionary).where(
-        F.col("probability") >= least_probability)
+    findings = findings if findings is not None else find_candidates(docs, text_col, path_col)
+    return score_findings(findings, model, dictionary).where(F.col("probability") >= least_probability)
