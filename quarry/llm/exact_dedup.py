@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import SPACE, drop_marked, small_batches, stored
+from quarry.llm.tables import SPACE, drop_marked, small_batches, stored, to_all
 
 _OWNER = pa.schema([("text_sha256", pa.string()), ("keep_id", pa.int64()),
                     ("ties", pa.int64()), ("group_size", pa.int64())])
@@ -147,10 +147,23 @@ def group_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                     "text_sha256"))
 
 
+def _with_equal_hashes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(id, text) of the rows whose length and content hash occur again: only these can have copies."""
+    keys = {"length": F.octet_length(normalised(text_col)), "hash": F.xxhash64(normalised(text_col))}
+    again = stored(docs.groupBy(*[key.alias(name) for name, key in keys.items()]).agg(F.count(F.lit(1)).alias("n"))
+                   .where("n > 1").select(*keys), "repeated-hashes")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                        *[key.alias(name) for name, key in keys.items()])
+    return texts.join(to_all(again), [*keys], "left_semi").select("id", "text")
+
+
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row per distinct text, that with the smallest id."""
+    """``docs`` with one row per distinct text, that with the smallest id.
+
+    Only texts whose hashes occur again are brought together and compared.
+    """
     content = F.sha2(normalised(text_col), 256)
-    copied = text_owners(docs, id_col, text_col).where("group_size > 1").withColumnRenamed("text_sha256", "content")
+    copied = text_owners(_with_equal_hashes(docs, id_col, text_col), "id", "text").where("group_size > 1").withColumnRenamed("text_sha256", "content")
     marked = (docs.select(F.col(id_col).cast("long").alias("id"), content.alias("content")).join(copied, "content")
               .select("id", "content", F.expr("id <=> keep_id").alias("tied"), "ties")
               .where("NOT tied OR ties > 1").select("id", "content", "tied").distinct())

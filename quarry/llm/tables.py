@@ -38,11 +38,16 @@ def as_rows(docs: DataFrame, **needed: Column) -> DataFrame:
                        *[column.alias(name) for name, column in needed.items()])
 
 
+def to_all(few: DataFrame) -> DataFrame:
+    """``few``, a stored table, marked for broadcast while it has at most ``BROADCAST_GROUPS`` rows."""
+    return F.broadcast(few) if few.count() <= BROADCAST_GROUPS else few
+
+
 def drop_marked(docs: DataFrame, id_col: str, content: Column, marked: DataFrame) -> DataFrame:
     """``docs`` without the rows named in ``marked``, a stored table (id, content, tied).
 
-    Of the rows that a ``tied`` entry names, one stays. Spark broadcasts a small table of
-    marks, so that texts are shuffled only when many rows have to go.
+    Of the rows that a ``tied`` entry names, one stays. A small table of marks is
+    broadcast, so that texts are shuffled only when many rows have to go.
     """
     rows = as_rows(docs, id=F.col(id_col).cast("long"), content=content)
 
@@ -50,6 +55,7 @@ def drop_marked(docs: DataFrame, id_col: str, content: Column, marked: DataFrame
         marks = marks.select(F.col("id").alias("of_id"), F.col("content").alias("of_content"))
         return marks, F.expr("id <=> of_id AND content = of_content")
 
+    marked = to_all(marked)
     kept = rows.join(*named(marked), "left_anti").select("row.*")
     tied = marked.where("tied")
     if tied.isEmpty():
