@@ -50,6 +50,21 @@ def test_slope_one_in_blocks(rated, monkeypatch):
     assert whole and not any((user, int(item[1:])) in rows for user, _, item, _ in whole)
 
 
+def test_best_products_without_pairing_everything(rated):
+    data, users, items = als.indexed(rated[1])
+    model = als.fit_als(data, rank=4, max_iter=2)
+    found = als.recommend(model, users, items, 3, users.where("user < 5"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    vectors = {r["item"]: np.array(r["features"]) for r in als.item_factors(model, items).collect()}
+    got = {(r["user"], r["rank"]): (r["item"], r["score"]) for r in found.collect()}
+    for row in als.factors(model, users).where("user < 5").collect():
+        best = sorted(((vector @ np.array(row["features"]), item) for item, vector in vectors.items()), reverse=True)[:3]
+        for rank, (score, item) in enumerate(best, 1):
+            assert got[row["user"], rank][0] == item and abs(got[row["user"], rank][1] - score) < 1e-6
+    assert len(got) == 15
+
+
 def test_products_stop_early():
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(5000, 8)) * rng.pareto(2, (5000, 1))
